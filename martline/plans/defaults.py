@@ -8,7 +8,7 @@ DAY = "2025-06-15"
 AS_OF = "2025-06-16"
 DAYS = 7
 NUM = 7
-KEYWORD = "智能手表"
+KEYWORD = "Red"
 PAGE_NO = 1
 PAGE_SIZE = 20
 # Stored start offsets of a resumed reader: partition -> first offset to read.

@@ -16,15 +16,17 @@ from martline.plans import defaults as D
 
 SQL_DIR = Path(__file__).with_name("sql")
 
-FRAGMENTS = ("page_logs", "dau", "range", "sessions", "change_rows", "orders", "top_products")
+FRAGMENTS = ("page_logs", "dau", "range", "sessions", "change_rows", "orders", "top_products", "dims",
+             "enrich", "search")
 
 # Reports whose SQL is another report's: the stream must end equal to the job.
-SAME_AS = {"dau_stream": "dau_job"}
+SAME_AS = {"dau_stream": "dau_job", "cdc_route_stream": "cdc_route_job"}
 
 
 def _params(**overrides) -> dict[str, str]:
     start = overrides.pop("replay_start", D.REPLAY_START)
     params = {"day": D.DAY, "as_of": D.AS_OF, "days": D.DAYS, "num": D.NUM, "keyword": D.KEYWORD,
+              "page_no": D.PAGE_NO, "page_size": D.PAGE_SIZE,
               "replay_start": ", ".join(f"({int(p)}, {int(o)})" for p, o in start.items())}
     params.update(overrides)
     return {k: str(v) for k, v in params.items()}
