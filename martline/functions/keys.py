@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Display labels of the stored gender codes: male, female.
@@ -47,6 +47,16 @@ def content_key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def with_parsed(df: DataFrame, parsed: Column, name: str) -> DataFrame:
+    """Add ``parsed`` (e.g. a ``from_json``) as column ``name``, evaluated once per row.
+
+    Filters on fields of a projected parse are normally rewritten by the
+    optimizer into the parse itself, once per reference. A generator over a
+    one-element array is a boundary they cannot cross, so the parse runs once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
+
+
 def integer_text(text: Column) -> Column:
     """Integer text as bigint; null when absent, null or not an integer."""
     return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))

@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.functions.keys import content_key, fact_topic
+from martline.functions.keys import content_key, fact_topic, with_parsed
 from martline.operators.pagelog import is_bad_json
 from martline.schemas import CHANGE_ENVELOPE_JSON
 
@@ -46,8 +46,7 @@ def decode_envelopes(records: DataFrame, tables: Iterable[str] | None = None) ->
     filter (``tables``) drops other tables before the shuffle.
     """
     j = F.from_json("value", CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    decoded = (records.where(F.col("value").isNotNull())
-               .select("partition", "offset", "value", j.alias("j"))
+    decoded = (with_parsed(records.where(F.col("value").isNotNull()).select("partition", "offset", "value"), j, "j")
                .select("partition", "offset",
                        content_key(F.col("value")).alias("env_key"),
                        F.col("j.table").alias("table"), F.col("j.type").alias("type"),
@@ -70,8 +69,7 @@ def change_rows_per_record(records: DataFrame, tables: Iterable[str] | None = No
     of its output resolve repeated rows by key.
     """
     j = F.from_json("value", CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    decoded = (records.where(F.col("value").isNotNull())
-               .select("partition", "offset", "value", j.alias("j"))
+    decoded = (with_parsed(records.where(F.col("value").isNotNull()).select("partition", "offset", "value"), j, "j")
                .select("partition", "offset", F.lit(None).cast("binary").alias("env_key"),
                        F.col("j.table").alias("table"), F.col("j.type").alias("type"),
                        F.col("j.es").alias("es"), F.col("j.pkNames").alias("pk_names"),
@@ -109,8 +107,8 @@ def cdc_rejects(records: DataFrame) -> DataFrame:
              .select("partition", "offset", F.lit(None).cast("int").alias("position"),
                      F.lit(None).cast("string").alias("table"), F.lit("null_value").alias("reason")))
     j = F.from_json("value", CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    bad_envelopes = (records.where(F.col("value").isNotNull())
-                     .select("partition", "offset", "value", j.alias("j"))
+    bad_envelopes = (with_parsed(records.where(F.col("value").isNotNull()).select("partition", "offset", "value"),
+                                 j, "j")
                      .select("partition", "offset", F.lit(None).cast("int").alias("position"),
                              F.when(F.col("j.table") != "", F.col("j.table")).alias("table"),
                              _envelope_reason(F.col("value"), F.col("j")).alias("reason"))

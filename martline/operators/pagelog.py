@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martline.functions.keys import content_key, integer_text
+from martline.functions.keys import content_key, integer_text, with_parsed
 from martline.functions.time import utc_day, utc_hour
 from martline.schemas import PAGE_LOG_JSON
 
@@ -47,9 +47,9 @@ def decode_logs(records: DataFrame) -> DataFrame:
     j = F.col("_log")
     mid = _variant_text(j["common"]["mid"])
     ts = _variant_epoch_ms(j["ts"])
-    decoded = (records
-               .withColumn("_log", F.from_json("value", PAGE_LOG_JSON,
-                                               {"columnNameOfCorruptRecord": "_corrupt_record"}))
+    parsed = with_parsed(records, F.from_json("value", PAGE_LOG_JSON,
+                                              {"columnNameOfCorruptRecord": "_corrupt_record"}), "_log")
+    decoded = (parsed
                .withColumn("mid", mid)
                .withColumn("ts", ts))
     reason = (F.when(F.col("value").isNull(), "null_value")
@@ -89,15 +89,19 @@ def parse_page_log(records: DataFrame) -> DataFrame:
     return valid_logs(texts).select(*LOG_COLUMNS)
 
 
-def log_rejects(records: DataFrame) -> DataFrame:
-    """One row per distinct (partition, offset) whose value is not a valid log."""
-    rejected = (decode_logs(records.select("partition", "offset", "value"))
-                .where(F.col("reason").isNotNull())
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    """One row per distinct (partition, offset) of decoded records that are not valid logs."""
+    rejected = (decoded.where(F.col("reason").isNotNull())
                 .select("partition", "offset", "reason",
                         F.when(F.col("reason") != "null_value", F.col("value")).alias("value")))
     return rejected.dropDuplicates(["partition", "offset"])
 
 
+def log_rejects(records: DataFrame) -> DataFrame:
+    """One row per distinct (partition, offset) whose value is not a valid log."""
+    return rejects_of(decode_logs(records.select("partition", "offset", "value")))
+
+
 def is_session_entry() -> Column:
     """A page object whose last_page_id is absent or JSON null."""
     return F.col("has_page") & F.col("last_page_id").isNull()

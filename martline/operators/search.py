@@ -56,23 +56,40 @@ def item_match_total(matches: DataFrame) -> DataFrame:
     return matches.agg(F.count(F.lit(1)).alias("total"))
 
 
-def bm25_scores(rows: DataFrame, matches: DataFrame, keyword: str) -> DataFrame:
-    """BM25 score of each match against the collection ``rows``.
+def _keyword_token_list(spark, keyword: str) -> list[str]:
+    """The keyword's distinct tokens, cut by the same expression as the names.
 
-    Collection statistics -- row count, mean token count and, per keyword
-    token, the rows containing it -- form one row (the per-token counts are
-    bounded by the keyword's length), broadcast to the matches on a constant
-    key.
+    The expression is a constant, so this evaluates on the driver without
+    reading any table.
+    """
+    return list(spark.range(1).select(keyword_tokens(keyword).alias("q")).first()["q"])
+
+
+def collection_stats(rows: DataFrame, keyword: str) -> DataFrame:
+    """One row of BM25 collection statistics, and the match count, in a single pass.
+
+    ``_n_docs`` rows, ``_avgdl`` mean token count, ``_df`` a map from each
+    keyword token to the rows containing it, ``_total`` the all-token matches.
+    """
+    terms = _keyword_token_list(rows.sparkSession, keyword)
+    tok = tokens(F.col("sku_name"))
+    docs = rows.select(tok.alias("tok"))
+    per_term = [F.count_if(F.array_contains("tok", t)).alias(f"_n{i}") for i, t in enumerate(terms)]
+    matched = contains_all(F.col("tok"), keyword_tokens(keyword))
+    stats = docs.agg(F.count(F.lit(1)).cast("double").alias("_n_docs"),
+                     F.avg(F.size("tok")).cast("double").alias("_avgdl"),
+                     F.count_if(matched).alias("_total"), *per_term)
+    df_map = (F.map_from_arrays(F.array(*[F.lit(t) for t in terms]), F.array(*[F.col(f"_n{i}") for i in range(len(terms))]))
+              if terms else F.create_map().cast("map<string,bigint>"))
+    return stats.select("_n_docs", "_avgdl", "_total", df_map.alias("_df"))
+
+
+def bm25_scores(stats: DataFrame, matches: DataFrame, keyword: str) -> DataFrame:
+    """BM25 score of each match, given the one-row collection statistics.
+
+    The statistics row is broadcast to the matches on a constant key.
     """
     q = keyword_tokens(keyword)
-    docs = rows.select(tokens(F.col("sku_name")).alias("tok"))
-    sizes = docs.agg(F.count(F.lit(1)).cast("double").alias("_n_docs"),
-                     F.avg(F.size("tok")).cast("double").alias("_avgdl"))
-    df_counts = (docs.select(F.explode(F.array_intersect(F.array_distinct("tok"), q)).alias("t"))
-                 .groupBy("t").agg(F.count(F.lit(1)).alias("n"))
-                 .agg(F.map_from_entries(F.collect_list(F.struct("t", "n"))).alias("_df")))
-    stats = (sizes.withColumn("_k", F.lit(1))
-             .join(df_counts.withColumn("_k", F.lit(1)), "_k", "left"))
 
     def term(acc: Column, t: Column) -> Column:
         tok = F.col("_tok")
@@ -83,24 +100,31 @@ def bm25_scores(rows: DataFrame, matches: DataFrame, keyword: str) -> DataFrame:
         return acc + idf * tf * F.lit(BM25_K1 + 1) / (tf + norm)
 
     scored = (matches.withColumn("_tok", tokens(F.col("sku_name"))).withColumn("_k", F.lit(1))
-              .join(F.broadcast(stats), "_k", "inner"))
+              .join(F.broadcast(stats.withColumn("_k", F.lit(1))), "_k", "inner"))
     return (scored.withColumn("score", F.aggregate(q, F.lit(0.0), term))
             .drop("_tok", "_k", "_n_docs", "_avgdl", "_df"))
 
 
-def global_rank(scored: DataFrame, rank_col: str = "rank") -> DataFrame:
+def global_rank(scored: DataFrame, workdir: str, rank_col: str = "rank") -> DataFrame:
     """1-based position by score descending, then detail_id ascending, without one big task.
 
-    Rows are range-partitioned and sorted; each partition's rows are numbered
-    locally and offset by the sizes of the partitions before it (one small row
-    per partition). The sorted data is checkpointed first so both passes see
-    the same partitions.
+    The scored rows are first written to ``workdir`` (a folder of the shared
+    storage), so the passes below read fixed files. Rows are then
+    range-partitioned and sorted; each partition's rows are numbered locally
+    and offset by the sizes of the partitions before it (one small row per
+    partition). (score, detail_id) is a total order, so every pass over the
+    files sees the same partitions.
     """
-    ordered = (scored.orderBy(F.desc("score"), F.asc("detail_id"))
+    spark = scored.sparkSession
+    scored.write.mode("overwrite").parquet(f"{workdir}/scored")
+    ordered = (spark.read.parquet(f"{workdir}/scored")
+               .orderBy(F.desc("score"), F.asc("detail_id"))
                .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+               .withColumn("_mono", F.monotonically_increasing_id()))
+    ordered.write.mode("overwrite").parquet(f"{workdir}/ordered")
+    ordered = spark.read.parquet(f"{workdir}/ordered")
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition reaches this window.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
@@ -109,9 +133,11 @@ def global_rank(scored: DataFrame, rank_col: str = "rank") -> DataFrame:
             .drop("_pid", "_mono", "_offset"))
 
 
-def item_relevance_rank(rows: DataFrame, keyword: str) -> DataFrame:
-    scored = bm25_scores(rows, item_match(rows, keyword), keyword)
-    return global_rank(scored.select("detail_id", "score")).select("detail_id", "score", "rank")
+def item_relevance_rank(rows: DataFrame, keyword: str, workdir: str) -> DataFrame:
+    """Every match with its BM25 score and 1-based rank; ``workdir`` holds the ranking's files."""
+    stats = collection_stats(rows, keyword).drop("_total")
+    scored = bm25_scores(stats, item_match(rows, keyword), keyword)
+    return global_rank(scored.select("detail_id", "score"), workdir).select("detail_id", "score", "rank")
 
 
 def item_highlight(matches: DataFrame, keyword: str) -> DataFrame:
@@ -126,15 +152,15 @@ def item_detail_page(rows: DataFrame, keyword: str, page_no: int = 1, page_size:
     """
     if page_no < 1 or page_size < 1:
         raise ValueError("page_no and page_size must be at least 1")
-    matches = item_match(rows, keyword)
-    scored = bm25_scores(rows, matches, keyword)
+    stats = collection_stats(rows, keyword)
+    scored = bm25_scores(stats, item_match(rows, keyword), keyword)
     end = page_no * page_size
     top = scored.orderBy(F.desc("score"), F.asc("detail_id")).limit(end)
+    # At most page_no * page_size rows reach this window.
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("score"), F.asc("detail_id"))).cast("int"))
-    total = matches.agg(F.count(F.lit(1))).scalar()
     page = ranked.where(F.col("rank") > (page_no - 1) * page_size)
     return page.select(
         "rank", "detail_id", highlight(F.col("sku_name"), keyword_tokens(keyword)).alias("sku_name"),
         "create_time", "order_price", "province_name", "sku_num", "total_amount", "user_age",
-        gender_label(F.col("user_gender")).alias("user_gender"), total.alias("total"))
+        gender_label(F.col("user_gender")).alias("user_gender"), F.col("_total").alias("total"))

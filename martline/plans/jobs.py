@@ -30,7 +30,10 @@ DAU_STORED = activity.DAU_COLUMNS + ["entry_text"]
 
 def dau_candidates(records: DataFrame) -> DataFrame:
     """Earliest entry per (dt, mid) in ``records``, with its text kept as the tie-breaker."""
-    entries = valid_logs(records.select("value")).where(is_session_entry())
+    return candidates_of(valid_logs(records.select("value")).where(is_session_entry()))
+
+
+def candidates_of(entries: DataFrame) -> DataFrame:
     best = (entries.groupBy("dt", "mid")
             .agg(F.min(F.struct("ts", F.col("value").alias("entry_text"), "uid", "ar", "ch", "vc", "hr"))
                  .alias("e")))
@@ -38,9 +41,20 @@ def dau_candidates(records: DataFrame) -> DataFrame:
 
 
 def write_dau_batch(records: DataFrame, out: str, batch: int) -> None:
-    """Quarantine undecodable logs and file each device-day candidate under its own day."""
-    sinks.write_batch(pagelog.log_rejects(records), f"{out}/log_rejects", batch)
-    sinks.write_batch(dau_candidates(records), f"{out}/dau", batch, ["dt"])
+    """Quarantine undecodable logs and file each device-day candidate under its own day.
+
+    Logs are decoded once; only rejects and session entries -- what the two
+    sinks need -- are kept (memory, spilling to disk) while both are written.
+    """
+    decoded = pagelog.decode_logs(records.select("partition", "offset", "value"))
+    useful = (decoded.where(F.col("reason").isNotNull() | is_session_entry())
+              .select("partition", "offset", "value", "reason", "mid", "uid", "ar", "ch", "vc", "ts", "dt", "hr")
+              .persist())
+    try:
+        sinks.write_batch(pagelog.rejects_of(useful), f"{out}/log_rejects", batch)
+        sinks.write_batch(candidates_of(useful.where(F.col("reason").isNull())), f"{out}/dau", batch, ["dt"])
+    finally:
+        useful.unpersist()
 
 
 def read_dau(spark: SparkSession, out: str) -> DataFrame:
@@ -181,12 +195,15 @@ def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
 
     Rows no pair reaches are written to a side table.
     """
-    rows = W.change_rows(spark, base, W.ORDER_TABLES)
-    headers, lines = W.insert_headers(rows), W.insert_lines(rows)
-    wide = orders.order_wide(headers, lines, W.user_versions(spark, base, rows),
-                             W.province_versions(spark, base, rows))
-    write_wide_batch(wide, out, batch)
-    sinks.write_table(orders.order_join_unmatched(headers, lines), f"{out}/order_unpaired")
+    rows = W.change_rows(spark, base, W.ORDER_TABLES).persist()
+    try:
+        headers, lines = W.insert_headers(rows), W.insert_lines(rows)
+        wide = orders.order_wide(headers, lines, W.user_versions(spark, base, rows),
+                                 W.province_versions(spark, base, rows))
+        write_wide_batch(wide, out, batch)
+        sinks.write_table(orders.order_join_unmatched(headers, lines), f"{out}/order_unpaired")
+    finally:
+        rows.unpersist()
     return read_wide(spark, out)
 
 

@@ -13,6 +13,7 @@ from martline.functions.text import tokens
 from martline.operators import activity, cdc, dims, orders, pagelog, sales, search, traffic
 from martline.plans import defaults as D
 from martline.plans import warehouse as W
+from martline.session import run_dir
 from martline.sources import offsets
 from martline.sources.tables import read_table
 
@@ -271,7 +272,7 @@ def item_stats_by_age_band(spark: SparkSession, base: str, keyword: str = D.KEYW
 
 
 def item_relevance_rank(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day: str = D.DAY) -> DataFrame:
-    return search.item_relevance_rank(_day_rows(spark, base, day), keyword)
+    return search.item_relevance_rank(_day_rows(spark, base, day), keyword, run_dir(spark, "item_relevance_rank"))
 
 
 def item_highlight(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day: str = D.DAY) -> DataFrame:

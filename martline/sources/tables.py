@@ -15,9 +15,23 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables holding raw stream records, whose decoding is the expensive step.
+STREAM_TABLES = ("log_records", "change_records")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    """Read one table with its declared schema.
+
+    A stream archive stored in fewer splits than the cluster has cores (one
+    large row group, say) is spread over all cores before decoding; archives
+    of many files are left as they are.
+    """
+    df = spark.read.schema(TABLES[name]).parquet(table_path(base, name))
+    if name in STREAM_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_stream_table(spark: SparkSession, base: str, name: str,

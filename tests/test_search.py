@@ -52,10 +52,10 @@ def test_gender_labels_skip_nulls(spark):
         [("男", 2), ("女", 1)]
 
 
-def test_bm25_against_a_direct_computation(spark):
+def test_bm25_against_a_direct_computation(spark, scratch):
     names = ["red ring", "red red ring gear", "blue gear", "red", "blue ring ring"]
     rows = wide(spark, names)
-    scores = {r["detail_id"]: r["score"] for r in search.item_relevance_rank(rows, "red ring").collect()}
+    scores = {r["detail_id"]: r["score"] for r in search.item_relevance_rank(rows, "red ring", scratch).collect()}
     docs = [n.split() for n in names]
     avgdl = sum(map(len, docs)) / len(docs)
 
@@ -85,9 +85,9 @@ def test_pages_cover_all_matches_once(spark):
         search.item_detail_page(rows, "red", 0, 20)
 
 
-def test_global_rank_is_dense_and_ordered(spark):
+def test_global_rank_is_dense_and_ordered(spark, scratch):
     rows = wide(spark, [f"red {'ring ' * (i % 4)}" for i in range(200)])
-    ranked = sorted(search.item_relevance_rank(rows, "red").collect(), key=lambda r: r["rank"])
+    ranked = sorted(search.item_relevance_rank(rows, "red", scratch).collect(), key=lambda r: r["rank"])
     assert [r["rank"] for r in ranked] == list(range(1, 201))
     keys = [(-r["score"], r["detail_id"]) for r in ranked]
     assert keys == sorted(keys)
