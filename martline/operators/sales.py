@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.functions.time import day_range, timestamp_day
+from martline.functions.time import check_day, day_range, timestamp_day, timestamp_hour
 
 
 def _in_range(ts_col: str, as_of: str, days: int):
@@ -101,3 +101,33 @@ def orders_by_category(lines: DataFrame, skus: DataFrame, as_of: str, days: int
     other = (rest.agg(F.count_distinct("order_id").alias("value"), F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > 0).select(F.lit("other").alias("name"), "value"))
     return top.unionByName(other)
+
+
+def hourly_orders(headers: DataFrame, day: str) -> DataFrame:
+    """Orders and gross amount per UTC hour of ``day``; all 24 hours, empty hours zero."""
+    day = check_day(day)
+    orders = headers.where(timestamp_day(F.col("create_time")) == F.lit(day).cast("date"))
+    counts = orders.groupBy(timestamp_hour(F.col("create_time")).alias("hr")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount"))
+    hours = headers.sparkSession.range(24).select(F.lpad(F.col("id").cast("string"), 2, "0").alias("hr"))
+    return (hours.join(F.broadcast(counts), "hr", "left")
+            .select("hr", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+                    F.coalesce("amount", F.lit(0)).cast("decimal(26,2)").alias("amount")))
+
+
+def payment_rate(headers: DataFrame, payment_rows: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """Per day of the range: orders created, those with a payment row, and the paid share."""
+    start, end = day_range(as_of, days)
+    orders = (headers.where(_in_range("create_time", as_of, days))
+              .select("id", timestamp_day(F.col("create_time")).alias("dt")))
+    paid_ids = (payment_rows.where(F.col("type") == "INSERT")
+                .select(F.col("row")["order_id"].try_cast("bigint").alias("id"))
+                .where(F.col("id").isNotNull()).distinct())
+    flagged = orders.join(paid_ids.withColumn("paid", F.lit(True)), "id", "left")
+    per_day = flagged.groupBy("dt").agg(F.count(F.lit(1)).alias("orders"),
+                                        F.count_if(F.col("paid").isNotNull()).alias("paid"))
+    days_df = headers.sparkSession.range(1).select(F.explode(F.sequence(start, end)).alias("dt"))
+    out = days_df.join(F.broadcast(per_day), "dt", "left").select(
+        "dt", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("paid", F.lit(0)).cast("bigint").alias("paid"))
+    return out.withColumn("rate", F.when(F.col("orders") > 0, F.col("paid") / F.col("orders")))

@@ -287,3 +287,13 @@ def item_detail_page(spark: SparkSession, base: str, keyword: str = D.KEYWORD, d
 def snapshot_scan(spark: SparkSession, base: str) -> DataFrame:
     """The user snapshot as exported from the source database, with its declared schema."""
     return read_table(spark, base, "user_info")
+
+
+def hourly_orders(spark: SparkSession, base: str, day: str = D.DAY) -> DataFrame:
+    headers = W.insert_headers(W.change_rows(spark, base, ("order_info",)))
+    return sales.hourly_orders(headers, day)
+
+
+def payment_rate(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
+    rows = W.change_rows(spark, base, ("order_info", "payment_info"))
+    return sales.payment_rate(W.insert_headers(rows), rows.where(F.col("table") == "payment_info"), as_of, days)
