@@ -38,21 +38,29 @@ def _envelope_reason(value: Column, j: Column) -> Column:
             .when(no_key, "no_key"))
 
 
-def decode_envelopes(records: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
-    """Distinct envelopes with their first position and a reject reason (null when valid).
+def decode_records(records: DataFrame) -> DataFrame:
+    """Every record decoded on its own, with its reject reason (null when valid).
 
-    Envelopes are decoded before the deduplication shuffle and merged on a
-    digest of their text, so only the decoded fields travel, and a table
-    filter (``tables``) drops other tables before the shuffle.
+    Columns: partition, offset, env_key (digest of the text), table, type, es,
+    pk_names, data, reason. A null value gives reason "null_value".
     """
     j = F.from_json("value", CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    decoded = (with_parsed(records.where(F.col("value").isNotNull()).select("partition", "offset", "value"), j, "j")
-               .select("partition", "offset",
-                       content_key(F.col("value")).alias("env_key"),
-                       F.col("j.table").alias("table"), F.col("j.type").alias("type"),
-                       F.col("j.es").alias("es"), F.col("j.pkNames").alias("pk_names"),
-                       F.col("j.data").alias("data"),
-                       _envelope_reason(F.col("value"), F.col("j")).alias("reason")))
+    return (with_parsed(records.select("partition", "offset", "value"), j, "j")
+            .select("partition", "offset",
+                    content_key(F.col("value")).alias("env_key"),
+                    F.col("j.table").alias("table"), F.col("j.type").alias("type"),
+                    F.col("j.es").alias("es"), F.col("j.pkNames").alias("pk_names"),
+                    F.col("j.data").alias("data"),
+                    _envelope_reason(F.col("value"), F.col("j")).alias("reason")))
+
+
+def dedupe_envelopes(decoded: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
+    """Distinct envelopes at their first occurrence (smallest partition, then offset).
+
+    Envelopes are merged on the digest of their text, so only decoded fields
+    travel, and a table filter (``tables``) drops other tables before the shuffle.
+    """
+    decoded = decoded.where(F.col("env_key").isNotNull())
     if tables is not None:
         decoded = decoded.where(F.col("table").isin(*tables))
     return (decoded.groupBy("env_key")
@@ -62,25 +70,24 @@ def decode_envelopes(records: DataFrame, tables: Iterable[str] | None = None) ->
                     "env_key", "table", "type", "es", "pk_names", "data", "reason"))
 
 
+def decode_envelopes(records: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
+    return dedupe_envelopes(decode_records(records), tables)
+
+
 def change_rows_per_record(records: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
     """Change rows of each record on its own, without merging copies or redeliveries.
 
     Stateless, so it runs on a stream ahead of a stream-stream join; readers
     of its output resolve repeated rows by key.
     """
-    j = F.from_json("value", CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    decoded = (with_parsed(records.where(F.col("value").isNotNull()).select("partition", "offset", "value"), j, "j")
-               .select("partition", "offset", F.lit(None).cast("binary").alias("env_key"),
-                       F.col("j.table").alias("table"), F.col("j.type").alias("type"),
-                       F.col("j.es").alias("es"), F.col("j.pkNames").alias("pk_names"),
-                       F.col("j.data").alias("data"),
-                       _envelope_reason(F.col("value"), F.col("j")).alias("reason")))
+    decoded = decode_records(records)
     if tables is not None:
         decoded = decoded.where(F.col("table").isin(*tables))
-    return _exploded_rows(decoded).where(F.col("pk").isNotNull()).select(*CHANGE_ROW_COLUMNS)
+    return exploded_rows(decoded).where(F.col("pk").isNotNull()).select(*CHANGE_ROW_COLUMNS)
 
 
-def _exploded_rows(envelopes: DataFrame) -> DataFrame:
+def exploded_rows(envelopes: DataFrame) -> DataFrame:
+    """Every element of each valid envelope, with its position and key (null when unreadable)."""
     rows = (envelopes.where(F.col("reason").isNull())
             .select("partition", "offset", "env_key", "table", "type", "es", "pk_names",
                     F.posexplode("data").alias("position", "row")))
@@ -96,28 +103,26 @@ def parse_cdc_rows(records: DataFrame, tables: Iterable[str] | None = None,
     writers can drop an envelope met again in a later batch.
     """
     extra = ["env_key"] if keep_envelope_key else []
-    return (_exploded_rows(decode_envelopes(records, tables))
+    return (exploded_rows(decode_envelopes(records, tables))
             .where(F.col("pk").isNotNull())
             .select(*CHANGE_ROW_COLUMNS, *extra))
 
 
+def rejects_from(decoded: DataFrame, exploded: DataFrame) -> DataFrame:
+    """Rejected records (position null, one per location) and unkeyed rows of valid envelopes."""
+    records = (decoded.where(F.col("reason").isNotNull())
+               .select("partition", "offset", F.lit(None).cast("int").alias("position"),
+                       F.when(F.col("table") != "", F.col("table")).alias("table"), "reason")
+               .dropDuplicates(["partition", "offset"]))
+    rows = (exploded.where(F.col("pk").isNull())
+            .select("partition", "offset", "position", "table", F.lit("bad_key").alias("reason")))
+    return records.unionByName(rows)
+
+
 def cdc_rejects(records: DataFrame) -> DataFrame:
     """Rejected records (position null) and rejected rows of valid envelopes (their position)."""
-    nulls = (records.where(F.col("value").isNull())
-             .select("partition", "offset", F.lit(None).cast("int").alias("position"),
-                     F.lit(None).cast("string").alias("table"), F.lit("null_value").alias("reason")))
-    j = F.from_json("value", CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    bad_envelopes = (with_parsed(records.where(F.col("value").isNotNull()).select("partition", "offset", "value"),
-                                 j, "j")
-                     .select("partition", "offset", F.lit(None).cast("int").alias("position"),
-                             F.when(F.col("j.table") != "", F.col("j.table")).alias("table"),
-                             _envelope_reason(F.col("value"), F.col("j")).alias("reason"))
-                     .where(F.col("reason").isNotNull()))
-    bad_rows = (_exploded_rows(decode_envelopes(records))
-                .where(F.col("pk").isNull())
-                .select("partition", "offset", "position", "table", F.lit("bad_key").alias("reason")))
-    return (nulls.unionByName(bad_envelopes).dropDuplicates(["partition", "offset"])
-            .unionByName(bad_rows))
+    decoded = decode_records(records)
+    return rejects_from(decoded, exploded_rows(dedupe_envelopes(decoded)))
 
 
 def change_order() -> Column:

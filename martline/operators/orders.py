@@ -145,10 +145,11 @@ def enrich_user(headers: DataFrame, user_versions: DataFrame) -> DataFrame:
 def enrich_province(headers: DataFrame, province_versions: DataFrame) -> DataFrame:
     """Add province name and codes as of the header's create time; unknown provinces give nulls.
 
-    Provinces are a small fixed list, so their versions are broadcast.
+    Provinces are a short list: adaptive execution broadcasts their versions
+    when the runtime size is below its threshold, and shuffles them otherwise.
     """
     joined = as_of_join(headers, "province_id", F.unix_millis(F.col("create_time")), province_versions,
-                        PROVINCE_COLUMNS, broadcast_versions=True)
+                        PROVINCE_COLUMNS)
     return (joined
             .withColumnRenamed("_dim_name", "province_name")
             .withColumnRenamed("_dim_area_code", "province_area_code")

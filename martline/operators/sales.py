@@ -67,11 +67,11 @@ def order_total(headers: DataFrame, as_of: str, days: int = 7) -> DataFrame:
 def orders_by_area(headers: DataFrame, provinces: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     """Orders per province name; unknown provinces form the null group.
 
-    Provinces are a small fixed list and are broadcast.
+    No broadcast hint: adaptive execution broadcasts the provinces once their
+    runtime size is known to be small, and shuffles them otherwise.
     """
     orders = headers.where(_in_range("create_time", as_of, days)).select("province_id")
-    named = orders.join(F.broadcast(provinces.select(F.col("id").alias("province_id"), "name")),
-                        "province_id", "left")
+    named = orders.join(provinces.select(F.col("id").alias("province_id"), "name"), "province_id", "left")
     return named.groupBy("name").agg(F.count(F.lit(1)).alias("value"))
 
 
@@ -97,6 +97,7 @@ def orders_by_category(lines: DataFrame, skus: DataFrame, as_of: str, days: int
     # One row per category reaches this window.
     ranked = counts.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("value"), F.asc("name"))))
     top = ranked.where(F.col("_rank") <= num).select("name", "value")
+    # At most ``num`` names are broadcast.
     rest = named.join(F.broadcast(top.select("name")), "name", "left_anti")
     other = (rest.agg(F.count_distinct("order_id").alias("value"), F.count(F.lit(1)).alias("_n"))
              .where(F.col("_n") > 0).select(F.lit("other").alias("name"), "value"))

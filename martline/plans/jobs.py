@@ -87,17 +87,20 @@ def write_route_batch(records: DataFrame, out: str, batch: int,
                       dim_tables: Sequence[str] = cdc.DIM_TABLES) -> None:
     """Route one batch of change records: facts per topic, dimension cell writes, rejects.
 
-    The decoded batch feeds two sinks, so it is persisted while they are
-    written. Facts keep their envelope digest and cells their change order,
+    Records are decoded once; the decoded records and their change rows are
+    persisted while the three sinks are written. Facts keep their envelope digest and cells their change order,
     so readers resolve redeliveries and cell order across batches exactly.
     """
-    rows = cdc.parse_cdc_rows(records, keep_envelope_key=True).persist()
+    decoded = cdc.decode_records(records).persist()
+    exploded = cdc.exploded_rows(cdc.dedupe_envelopes(decoded)).persist()
     try:
+        rows = exploded.where(F.col("pk").isNotNull()).select(*cdc.CHANGE_ROW_COLUMNS, "env_key")
         sinks.write_batch(cdc.fact_rows(rows, fact_tables), f"{out}/facts", batch, ["topic"])
         sinks.write_batch(dims.cell_writes([], rows, dim_tables), f"{out}/dims", batch, ["dim_table"])
-        sinks.write_batch(cdc.cdc_rejects(records), f"{out}/cdc_rejects", batch)
+        sinks.write_batch(cdc.rejects_from(decoded, exploded), f"{out}/cdc_rejects", batch)
     finally:
-        rows.unpersist()
+        exploded.unpersist()
+        decoded.unpersist()
 
 
 def read_facts(spark: SparkSession, out: str) -> DataFrame:
