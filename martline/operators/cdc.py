@@ -63,11 +63,14 @@ def dedupe_envelopes(decoded: DataFrame, tables: Iterable[str] | None = None) ->
     decoded = decoded.where(F.col("env_key").isNotNull())
     if tables is not None:
         decoded = decoded.where(F.col("table").isin(*tables))
+    # The envelope travels as one struct, so every consumer needs the same
+    # aggregate and the deduplication shuffle is shared between them.
+    fields = ("table", "type", "es", "pk_names", "data", "reason")
     return (decoded.groupBy("env_key")
             .agg(F.min(F.struct("partition", "offset")).alias("at"),
-                 *[F.any_value(c).alias(c) for c in ("table", "type", "es", "pk_names", "data", "reason")])
+                 F.any_value(F.struct(*fields)).alias("env"))
             .select(F.col("at.partition").alias("partition"), F.col("at.offset").alias("offset"),
-                    "env_key", "table", "type", "es", "pk_names", "data", "reason"))
+                    "env_key", *[F.col("env")[c].alias(c) for c in fields]))
 
 
 def decode_envelopes(records: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:

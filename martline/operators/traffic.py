@@ -126,15 +126,20 @@ def session_summary(assigned: DataFrame) -> DataFrame:
                     "pages", "during_ms"))
 
 
-def channel_bounce_rate(records: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+def channel_bounce_rate(records: DataFrame, as_of: str, days: int = 7,
+                        assigned: DataFrame | None = None) -> DataFrame:
+    """One-page sessions per channel; ``assigned`` may pass precomputed ``session_views``."""
     start, end = day_range(as_of, days)
-    sessions = session_summary(session_views(records, from_day=start)).where(F.col("dt").between(start, end))
+    if assigned is None:
+        assigned = session_views(records, from_day=start)
+    sessions = session_summary(assigned).where(F.col("dt").between(start, end))
     out = sessions.groupBy("ch").agg(F.count(F.lit(1)).alias("sessions"),
                                     F.count_if(F.col("pages") == 1).alias("bounces"))
     return out.withColumn("bounce_rate", F.lit(100.0) * F.col("bounces") / F.col("sessions"))
 
 
-def new_vs_returning(records: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+def new_vs_returning(records: DataFrame, as_of: str, days: int = 7,
+                     assigned: DataFrame | None = None) -> DataFrame:
     """New devices (first page view ever in the range) against returning ones.
 
     Views and sessions are reduced per device before they meet the per-device
@@ -146,7 +151,9 @@ def new_vs_returning(records: DataFrame, as_of: str, days: int = 7) -> DataFrame
         "mid", F.col("first_dt").between(start, end).alias("is_new"))
     views = distinct_page_views(records, "dt", "mid").where(F.col("dt").between(start, end))
     per_device_views = views.groupBy("mid").agg(F.count(F.lit(1)).alias("pv"))
-    sessions = session_summary(session_views(records, from_day=start)).where(F.col("dt").between(start, end))
+    if assigned is None:
+        assigned = session_views(records, from_day=start)
+    sessions = session_summary(assigned).where(F.col("dt").between(start, end))
     per_device_sessions = sessions.groupBy("mid").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if(F.col("pages") == 1).alias("bounces"),
         F.sum("during_ms").alias("during_ms"), F.sum("pages").alias("pages"))
@@ -168,7 +175,8 @@ def new_vs_returning(records: DataFrame, as_of: str, days: int = 7) -> DataFrame
         F.when(has_sessions, F.col("pages") / F.col("sessions")).otherwise(0.0).alias("avg_pages"))
 
 
-def page_path(records: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+def page_path(records: DataFrame, as_of: str, days: int = 7,
+              assigned: DataFrame | None = None) -> DataFrame:
     """Moves from view k to view k + 1 of each session in the range, counted by step.
 
     A session's views may span time buckets. Within a bucket, the next view is
@@ -177,7 +185,8 @@ def page_path(records: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     also give every view its step number.
     """
     start, end = day_range(as_of, days)
-    assigned = session_views(records, from_day=start)
+    if assigned is None:
+        assigned = session_views(records, from_day=start)
     in_range = (session_summary(assigned).where(F.col("dt").between(start, end))
                 .select("mid", "session_no"))
     segments = (assigned.groupBy("mid", "session_no", "bucket")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from martline.functions.text import tokens
 from martline.operators import activity, cdc, dims, orders, pagelog, sales, search, traffic
+from martline.functions.time import day_range
 from martline.plans import defaults as D
+from martline.plans import sinks
 from martline.plans import warehouse as W
 from martline.session import run_dir
 from martline.sources import offsets
@@ -76,16 +78,26 @@ def channel_pv(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int =
     return traffic.channel_pv(W.log_records(spark, base), as_of, days)
 
 
+def _sessions(spark: SparkSession, base: str, as_of: str, days: int) -> DataFrame:
+    """Session-assigned page views from the range's first day, written once to the shared folder."""
+    start, _ = day_range(as_of, days)
+    views = traffic.session_views(W.log_records(spark, base), from_day=start)
+    return sinks.materialize(views, run_dir(spark, "sessions"))
+
+
 def channel_bounce_rate(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
-    return traffic.channel_bounce_rate(W.log_records(spark, base), as_of, days)
+    return traffic.channel_bounce_rate(W.log_records(spark, base), as_of, days,
+                                       assigned=_sessions(spark, base, as_of, days))
 
 
 def new_vs_returning(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
-    return traffic.new_vs_returning(W.log_records(spark, base), as_of, days)
+    return traffic.new_vs_returning(W.log_records(spark, base), as_of, days,
+                                    assigned=_sessions(spark, base, as_of, days))
 
 
 def page_path(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
-    return traffic.page_path(W.log_records(spark, base), as_of, days)
+    return traffic.page_path(W.log_records(spark, base), as_of, days,
+                             assigned=_sessions(spark, base, as_of, days))
 
 
 def conversion_funnel(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
@@ -271,8 +283,14 @@ def item_stats_by_age_band(spark: SparkSession, base: str, keyword: str = D.KEYW
     return search.item_stats_by_age_band(search.item_match(_day_rows(spark, base, day), keyword))
 
 
+def _day_rows_written(spark: SparkSession, base: str, day: str) -> DataFrame:
+    """The day's wide rows written once to the shared folder, for reports that read them twice."""
+    return sinks.materialize(_day_rows(spark, base, day), run_dir(spark, "day_rows"))
+
+
 def item_relevance_rank(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day: str = D.DAY) -> DataFrame:
-    return search.item_relevance_rank(_day_rows(spark, base, day), keyword, run_dir(spark, "item_relevance_rank"))
+    return search.item_relevance_rank(_day_rows_written(spark, base, day), keyword,
+                                      run_dir(spark, "item_relevance_rank"))
 
 
 def item_highlight(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day: str = D.DAY) -> DataFrame:
@@ -281,7 +299,7 @@ def item_highlight(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day
 
 def item_detail_page(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day: str = D.DAY,
                      page_no: int = D.PAGE_NO, page_size: int = D.PAGE_SIZE) -> DataFrame:
-    return search.item_detail_page(_day_rows(spark, base, day), keyword, page_no, page_size)
+    return search.item_detail_page(_day_rows_written(spark, base, day), keyword, page_no, page_size)
 
 
 def snapshot_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -50,3 +50,14 @@ def read_earliest(spark: SparkSession, path: str, keys: Sequence[str], order: Se
     payload = [c for c in columns if c not in keys and c not in order]
     best = stored.groupBy(*keys).agg(F.min(F.struct(*order, *payload)).alias("r"))
     return best.select(*keys, "r.*").select(*columns)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` (shared storage) and read it back.
+
+    Cuts the lineage of an intermediate that later steps use several times,
+    so it is computed once and a lost executor re-reads files instead of
+    recomputing the whole chain.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
