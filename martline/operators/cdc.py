@@ -146,3 +146,12 @@ def fact_topic_counts(change_rows: DataFrame, fact_tables: Iterable[str] = FACT_
     facts = change_rows.where(F.col("table").isin(*fact_tables))
     return (facts.groupBy(fact_topic(F.col("table"), F.col("type")).alias("topic"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def fact_records(facts: DataFrame) -> DataFrame:
+    """Facts encoded for a topic sink: (topic, key, value) with the row as JSON, null cells left out.
+
+    ``key`` is the row's key as text, so a keyed sink keeps one key's changes
+    in one partition.
+    """
+    return facts.select("topic", F.col("pk").cast("string").alias("key"), F.to_json("row").alias("value"))

@@ -190,3 +190,23 @@ def dim_row_keys(user_ids: DataFrame, province_ids: DataFrame) -> DataFrame:
     users = user_ids.select(F.lit("DIM_USER_INFO").alias("dim_table"), "id")
     provinces = province_ids.select(F.lit("DIM_BASE_PROVINCE").alias("dim_table"), "id")
     return users.unionByName(provinces).select("dim_table", "id", spread_key(F.col("id")).alias("row_key"))
+
+
+def cell_rows(cells: DataFrame, dim_table: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of one stored dimension from its cells: id plus ``columns`` as text ("" read as null)."""
+    rows = (cells.where(F.col("dim_table") == dim_table)
+            .groupBy("id").agg(*[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in columns]))
+    return rows.select("id", *[_blank_as_null(F.col(c)).alias(c) for c in columns])
+
+
+def typed_user_rows(cells: DataFrame) -> DataFrame:
+    """The stored user dimension with typed columns, as read by enrichment and reports."""
+    rows = cell_rows(cells, "DIM_USER_INFO", USER_COLUMNS)
+    return rows.select("id", "login_name", "nick_name", "name", "phone_num", "email", "user_level", "gender",
+                       date_text(F.col("birthday")).alias("birthday"),
+                       F.col("create_time").try_cast("timestamp").alias("create_time"),
+                       F.col("operate_time").try_cast("timestamp").alias("operate_time"))
+
+
+def typed_province_rows(cells: DataFrame) -> DataFrame:
+    return cell_rows(cells, "DIM_BASE_PROVINCE", PROVINCE_COLUMNS)

@@ -52,6 +52,17 @@ def item_stats_by_age_band(matches: DataFrame) -> DataFrame:
             .select("name", F.coalesce("value", F.lit(0)).cast("bigint").alias("value")))
 
 
+# Statistics dimensions the item reports accept, and the wide-row column each groups by.
+STATS_DIMENSIONS = {"gender": "user_gender", "age": "user_age"}
+
+
+def item_stats(matches: DataFrame, dimension: str, n: int = 2) -> DataFrame:
+    """Top ``n`` groups of matching lines by ``dimension`` ("gender" or "age"); others are errors."""
+    if dimension not in STATS_DIMENSIONS:
+        raise ValueError(f"unknown statistics dimension {dimension!r}; expected one of {sorted(STATS_DIMENSIONS)}")
+    return item_stats_by_gender(matches, n) if dimension == "gender" else item_stats_by_age(matches, n)
+
+
 def item_match_total(matches: DataFrame) -> DataFrame:
     return matches.agg(F.count(F.lit(1)).alias("total"))
 

@@ -193,6 +193,22 @@ def read_wide(spark: SparkSession, out: str) -> DataFrame:
     return sinks.read_latest(spark, f"{out}/order_wide", ["create_date", "detail_id"], WIDE_STORED)
 
 
+def read_wide_day(spark: SparkSession, out: str, day: str) -> DataFrame:
+    """One day of the wide table; the day filter prunes to that day's folders."""
+    return read_wide(spark, out).where(F.col("create_date") == F.lit(day).cast("date"))
+
+
+def read_dau_day(spark: SparkSession, out: str, day: str) -> DataFrame:
+    """One day of the DAU table; the day filter prunes to that day's folders."""
+    return read_dau(spark, out).where(F.col("dt") == F.lit(day).cast("date"))
+
+
+def read_dimension(spark: SparkSession, out: str, dim_table: str) -> DataFrame:
+    """A stored dimension (``DIM_USER_INFO`` or ``DIM_BASE_PROVINCE``) as typed rows."""
+    cells = read_dim_cells(spark, out)
+    return dims.typed_user_rows(cells) if dim_table == "DIM_USER_INFO" else dims.typed_province_rows(cells)
+
+
 def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) -> DataFrame:
     """Pair INSERT headers and lines within 600 s, enrich, and file each row under its day.
 

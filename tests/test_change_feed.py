@@ -77,3 +77,23 @@ def test_dimension_as_of_a_time(spark):
 def test_spread_keys(spark):
     got = spark.createDataFrame([(105,), (12345678901,)], "id long").select(spread_key(F.col("id")).alias("k"))
     assert [r["k"] for r in got.collect()] == ["5010000000", "10987654321"]
+
+
+def test_stored_dimension_reads_back_as_typed_rows(spark, scratch):
+    from martline.plans import jobs
+    from tests.conftest import data_dir
+    base = data_dir("sf0.001")
+    jobs.cdc_route_job(spark, base, scratch)
+    users = jobs.read_dimension(spark, scratch, "DIM_USER_INFO")
+    current = dims.dim_user_current(jobs.read_table(spark, base, "user_info"),
+                                    cdc.parse_cdc_rows(jobs.W.change_records(spark, base)))
+    key = ["id", "gender", "birthday", "login_name"]
+    assert sorted(map(tuple, users.select(*key).collect()), key=repr) == \
+        sorted(map(tuple, current.select(*key).collect()), key=repr)
+
+
+def test_fact_records_are_json_without_null_cells(spark):
+    import json
+    facts = cdc.fact_rows(cdc.parse_cdc_rows(feed(spark, [envelope("order_info", "INSERT", [{"id": "1", "note": None}])])))
+    rec = cdc.fact_records(facts).first()
+    assert (rec["topic"], rec["key"], json.loads(rec["value"])) == ("DWD_ORDER_INFO_I", "1", {"id": "1"})

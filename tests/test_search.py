@@ -91,3 +91,10 @@ def test_global_rank_is_dense_and_ordered(spark, scratch):
     assert [r["rank"] for r in ranked] == list(range(1, 201))
     keys = [(-r["score"], r["detail_id"]) for r in ranked]
     assert keys == sorted(keys)
+
+
+def test_stats_dimension_must_be_gender_or_age(spark):
+    rows = wide(spark, ["red"] * 3, ages=[20, 20, 30])
+    assert [tuple(r) for r in search.item_stats(search.item_match(rows, "red"), "age").collect()] == [("20", 2), ("30", 1)]
+    with pytest.raises(ValueError):
+        search.item_stats(rows, "province")
