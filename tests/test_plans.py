@@ -57,3 +57,19 @@ def test_day_reads_of_written_tables_prune_partitions(spark, scratch):
 def test_provinces_are_broadcast_at_run_time(spark):
     text = final_plan(reports.order_enrich_province(spark, BASE))
     assert "isFinalPlan=true" in text and "BroadcastHashJoin" in text
+
+
+def test_serving_queries_read_only_their_days(spark, scratch):
+    from martline.plans import serving
+    jobs.dau_job(spark, BASE, scratch)
+    jobs.order_wide_job(spark, BASE, scratch)
+    day = "2025-06-15"
+    assert "PartitionFilters: [dt#" in spark_formatted(serving.dau_realtime(spark, scratch, day))
+    page = serving.item_detail_page(spark, scratch, "Red", day)
+    assert "PartitionFilters: [isnotnull(create_date" in spark_formatted(page)
+    from tests.helpers import norm
+    same = sorted(map(tuple, serving.dau_realtime(spark, scratch, day).collect()))
+    assert same == sorted(map(tuple, reports.dau_realtime(spark, BASE, day).collect()))
+    got = [tuple(norm(v) for v in r) for r in page.orderBy("rank").collect()]
+    want = [tuple(norm(v) for v in r) for r in reports.item_detail_page(spark, BASE, "Red", day).orderBy("rank").collect()]
+    assert got == want
