@@ -148,7 +148,9 @@ def item_relevance_rank(rows: DataFrame, keyword: str, workdir: str) -> DataFram
     """Every match with its BM25 score and 1-based rank; ``workdir`` holds the ranking's files."""
     stats = collection_stats(rows, keyword).drop("_total")
     scored = bm25_scores(stats, item_match(rows, keyword), keyword)
-    return global_rank(scored.select("detail_id", "score"), workdir).select("detail_id", "score", "rank")
+    ranked = global_rank(scored.select("detail_id", "score"), workdir)
+    # Ranks use the exact scores; the reported score is rounded to 9 places.
+    return ranked.select("detail_id", F.round("score", 9).alias("score"), "rank")
 
 
 def item_highlight(matches: DataFrame, keyword: str) -> DataFrame:

@@ -178,6 +178,40 @@ def dim_bootstrap_job(spark: SparkSession, base: str, out: str,
     return rows
 
 
+# ------------------------------------------------------------------ order state
+
+
+ORDER_STATE_COLUMNS = ["id", "order_status", "user_id", "province_id", "total_amount", "create_time",
+                       "operate_time", "last_es"]
+
+
+def write_order_state_batch(records: DataFrame, out: str, batch: int) -> None:
+    """File each order's last change of the batch, with its change order, into the order table."""
+    headers = orders.order_headers_typed(cdc.parse_cdc_rows(records, ("order_info",)))
+    latest = (headers.groupBy("id")
+              .agg(F.max_by(F.struct("es", "partition", "offset", "position", "type", "order_status", "user_id",
+                                     "province_id", "total_amount", "create_time", "operate_time"),
+                            cdc.change_order()).alias("r"))
+              .select("id", "r.*"))
+    sinks.write_batch(latest, f"{out}/order_state", batch)
+
+
+def read_order_state(spark: SparkSession, out: str) -> DataFrame:
+    """Current orders: per id the last change in change order over all batches; a DELETE removes it."""
+    stored = spark.read.parquet(f"{out}/order_state")
+    last = stored.groupBy("id").agg(F.max_by(F.struct(*[c for c in stored.columns if c not in ("id", "batch")]),
+                                             F.struct("es", "partition", "offset", "position")).alias("r"))
+    return (last.where(F.col("r.type") != "DELETE")
+            .select("id", "r.order_status", "r.user_id", "r.province_id", "r.total_amount", "r.create_time",
+                    "r.operate_time", F.col("r.es").alias("last_es")))
+
+
+def order_state_job(spark: SparkSession, base: str, out: str, batch: int = 0) -> DataFrame:
+    """Merge the feed's order changes into the order table keyed by id."""
+    write_order_state_batch(W.change_records(spark, base), out, batch)
+    return read_order_state(spark, out)
+
+
 # ------------------------------------------------------------------ wide orders
 
 

@@ -80,3 +80,19 @@ def test_current_state_applies_deletes_and_reinserts(spark):
                            envelope("order_info", "DELETE", [header(2, "2024-01-15 10:00:00")], es=3)])
     state = {r["id"]: r["order_status"] for r in orders.order_current_state(orders.order_headers_typed(rows)).collect()}
     assert state == {1: "1002"}
+
+
+def test_order_table_merges_changes_across_batches(spark, scratch):
+    from martline.plans import jobs
+    first = records(spark, [envelope("order_info", "INSERT", [header(1, "2024-01-15 10:00:00")], es=1),
+                            envelope("order_info", "INSERT", [header(2, "2024-01-15 10:00:00")], es=1)],
+                    topic="ODS_BASE_DB_C")
+    second = records(spark, [envelope("order_info", "UPDATE", [dict(header(1, "2024-01-15 10:00:00"),
+                                                                    order_status="1002")], es=2),
+                             envelope("order_info", "DELETE", [header(2, "2024-01-15 10:00:00")], es=3)],
+                     topic="ODS_BASE_DB_C", start_offset=2)
+    jobs.write_order_state_batch(first, scratch, 0)
+    jobs.write_order_state_batch(second, scratch, 1)
+    jobs.write_order_state_batch(second, scratch, 1)
+    state = {r["id"]: (r["order_status"], r["last_es"]) for r in jobs.read_order_state(spark, scratch).collect()}
+    assert state == {1: ("1002", 2)}
