@@ -79,3 +79,16 @@ def test_malformed_day_is_an_error(spark):
     except ValueError:
         return
     raise AssertionError("a malformed day must be rejected")
+
+
+def test_approximate_visitors_within_five_percent(spark):
+    from pyspark.sql import functions as F
+
+    from martline.plans import reports
+    from tests.conftest import data_dir
+    base = data_dir("sf0.01")
+    approx = {r["dt"]: r["uv_estimate"] for r in reports.uv_by_day_approx(spark, base).collect()}
+    views = pagelog.valid_logs(reports.W.log_records(spark, base).select("value")).where(F.col("has_page"))
+    exact = {r["dt"]: r["uv"] for r in views.groupBy("dt").agg(F.count_distinct("mid").alias("uv")).collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
