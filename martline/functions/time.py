@@ -37,14 +37,33 @@ def timestamp_day(ts: Column) -> Column:
     return utc_day(F.unix_millis(ts))
 
 
+def as_utc(local: Column) -> Column:
+    """Reinterpret a timestamp parsed in the session zone as the same wall time in UTC.
+
+    Text times in the feed are UTC; this keeps them UTC whatever zone the
+    session uses (and changes nothing when the session zone is UTC).
+    """
+    return F.from_utc_timestamp(local, F.current_timezone())
+
+
 def datetime_text(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` text as a UTC timestamp; anything else is null."""
-    return F.try_to_timestamp(text, F.lit(DATETIME_TEXT))
+    return as_utc(F.try_to_timestamp(text, F.lit(DATETIME_TEXT)))
+
+
+def timestamp_text(text: Column) -> Column:
+    """Read any timestamp text Spark accepts as UTC; unreadable text is null."""
+    return as_utc(text.try_cast("timestamp"))
+
+
+def utc_midnight(day: str) -> Column:
+    """The instant a UTC day begins."""
+    return as_utc(F.to_timestamp(F.lit(check_day(day))))
 
 
 def date_text(text: Column) -> Column:
     """Read ``yyyy-MM-dd`` text as a date; anything else is null."""
-    return F.to_date(F.try_to_timestamp(text, F.lit(DATE_TEXT)))
+    return F.try_to_date(text, DATE_TEXT)
 
 
 def completed_years(birthday: Column, on: Column) -> Column:

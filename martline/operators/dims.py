@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martline.functions.keys import dim_topic, spread_key
-from martline.functions.time import date_text
+from martline.functions.time import date_text, timestamp_text
 
 USER_COLUMNS = ("login_name", "nick_name", "name", "phone_num", "email", "user_level", "gender",
                 "birthday", "create_time", "operate_time")
@@ -130,8 +130,8 @@ def dim_user_current(user_info: DataFrame, change_rows: DataFrame, apply_deletes
     return cur.select(
         "id", "login_name", "nick_name", "name", "phone_num", "email", "user_level", "gender",
         date_text(F.col("birthday")).alias("birthday"),
-        F.col("create_time").try_cast("timestamp").alias("create_time"),
-        F.col("operate_time").try_cast("timestamp").alias("operate_time"))
+        timestamp_text(F.col("create_time")).alias("create_time"),
+        timestamp_text(F.col("operate_time")).alias("operate_time"))
 
 
 def dim_province_current(base_province: DataFrame, change_rows: DataFrame,
@@ -204,8 +204,8 @@ def typed_user_rows(cells: DataFrame) -> DataFrame:
     rows = cell_rows(cells, "DIM_USER_INFO", USER_COLUMNS)
     return rows.select("id", "login_name", "nick_name", "name", "phone_num", "email", "user_level", "gender",
                        date_text(F.col("birthday")).alias("birthday"),
-                       F.col("create_time").try_cast("timestamp").alias("create_time"),
-                       F.col("operate_time").try_cast("timestamp").alias("operate_time"))
+                       timestamp_text(F.col("create_time")).alias("create_time"),
+                       timestamp_text(F.col("operate_time")).alias("operate_time"))
 
 
 def typed_province_rows(cells: DataFrame) -> DataFrame:

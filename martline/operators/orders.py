@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.keys import integer_text, money_text
-from martline.functions.time import completed_years, datetime_text, timestamp_day, timestamp_hour
+from martline.functions.time import (completed_years, date_text, datetime_text, timestamp_day,
+                                     timestamp_hour)
 from martline.operators.cdc import change_order
 from martline.operators.dims import PROVINCE_COLUMNS, as_of_join
 
@@ -135,7 +136,7 @@ def enrich_user(headers: DataFrame, user_versions: DataFrame) -> DataFrame:
     """Add the buyer's gender and age at the header's create time; unknown users give nulls."""
     joined = as_of_join(headers, "user_id", F.unix_millis(F.col("create_time")), user_versions,
                         ("gender", "birthday"))
-    birthday = F.to_date(F.try_to_timestamp(F.col("_dim_birthday"), F.lit("yyyy-MM-dd")))
+    birthday = date_text(F.col("_dim_birthday"))
     return (joined
             .withColumn("user_gender", F.col("_dim_gender"))
             .withColumn("user_age", completed_years(birthday, timestamp_day(F.col("create_time"))))

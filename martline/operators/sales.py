@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martline.functions.time import check_day, day_range, timestamp_day, timestamp_hour
+from martline.functions.time import (check_day, datetime_text, day_range, timestamp_day, timestamp_hour,
+                                     utc_midnight)
 
 
 def _in_range(ts_col: str, as_of: str, days: int):
@@ -15,7 +16,7 @@ def _in_range(ts_col: str, as_of: str, days: int):
 
 def registered_users(users: DataFrame, as_of: str) -> DataFrame:
     """Users created before ``as_of`` (UTC midnight)."""
-    return users.where(F.col("create_time") < F.to_timestamp(F.lit(as_of)))
+    return users.where(F.col("create_time") < utc_midnight(as_of))
 
 
 def paying_users(users: DataFrame, payment_rows: DataFrame, as_of: str, days: int = 7) -> DataFrame:
@@ -23,8 +24,7 @@ def paying_users(users: DataFrame, payment_rows: DataFrame, as_of: str, days: in
     registered = registered_users(users, as_of).select("id")
     payments = (payment_rows.where(F.col("type") == "INSERT")
                 .select(F.col("row")["user_id"].try_cast("bigint").alias("id"),
-                        F.try_to_timestamp(F.col("row")["create_time"], F.lit("yyyy-MM-dd HH:mm:ss"))
-                        .alias("create_time"))
+                        datetime_text(F.col("row")["create_time"]).alias("create_time"))
                 .where(_in_range("create_time", as_of, days))
                 .select("id").distinct())
     flagged = registered.join(payments.withColumn("paid", F.lit(True)), "id", "left")

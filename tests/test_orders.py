@@ -96,3 +96,16 @@ def test_order_table_merges_changes_across_batches(spark, scratch):
     jobs.write_order_state_batch(second, scratch, 1)
     state = {r["id"]: (r["order_status"], r["last_es"]) for r in jobs.read_order_state(spark, scratch).collect()}
     assert state == {1: ("1002", 2)}
+
+
+def test_times_are_utc_whatever_the_session_zone(spark):
+    # A session in another zone must read and file feed times exactly as a UTC session does.
+    rows = rows_of(spark, [envelope("order_info", "INSERT", [header(1, "2024-01-15 23:30:00")])])
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        h = orders.order_headers_typed(rows).select(
+            F.unix_seconds("create_time").alias("s"), orders.timestamp_day(F.col("create_time")).alias("d"),
+            orders.timestamp_hour(F.col("create_time")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (h["s"], h["d"], h["h"]) == (1705361400, datetime.date(2024, 1, 15), "23")
