@@ -91,3 +91,23 @@ def test_wide_stream_rows_equal_the_job_rows(spark, scratch):
     assert len(got) == len({r[0] for r in got}), "a detail_id appears twice"
     assert set(got) <= want
     assert len(got) >= 0.9 * len(want)
+
+
+def test_router_resumes_after_a_stop_and_replays_change_nothing(spark, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    files = split_table(spark, "change_records", src, 3)
+    next(files)
+    checkpoint = os.path.join(out, "_checkpoint")
+    streams.start_cdc_route_stream(read_stream_table(spark, src, "change_records"), out, checkpoint,
+                                   trigger="available_now").awaitTermination()
+    next(files), next(files)
+    streams.start_cdc_route_stream(read_stream_table(spark, src, "change_records"), out, checkpoint,
+                                   trigger="available_now").awaitTermination()
+    facts = rows(jobs.read_facts(spark, out))
+    # Routing already-routed records again under a batch id, as a replay after a failure does,
+    # leaves the facts unchanged.
+    again = spark.read.parquet(os.path.join(src, "change_records.parquet"))
+    jobs.write_route_batch(again, out, 1)
+    assert rows(jobs.read_facts(spark, out)) == facts
+    expected = jobs.cdc_route_job(spark, SOURCE, os.path.join(scratch, "batch"))
+    assert facts == rows(expected)
