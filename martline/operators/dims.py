@@ -210,3 +210,67 @@ def typed_user_rows(cells: DataFrame) -> DataFrame:
 
 def typed_province_rows(cells: DataFrame) -> DataFrame:
     return cell_rows(cells, "DIM_BASE_PROVINCE", PROVINCE_COLUMNS)
+
+
+def as_of_lookup(facts: DataFrame, key: str, at_ms: Column, snapshot: DataFrame, change_rows: DataFrame,
+                 table: str, columns: Sequence[str], bucket_ms: int = 3_600_000) -> DataFrame:
+    """Add ``_dim_<column>``: each fact's dimension row as of ``at_ms`` (changes with es <= it).
+
+    Facts and changes are ordered per (key, time bucket), never per key, so
+    neither a key with very many facts nor one with a very long change history
+    lands in one task:
+
+    1. per (key, bucket), the last value each column was given in the bucket
+       (one row per bucket with changes; the snapshot is the earliest bucket);
+    2. per key, over the buckets of its snapshot, facts and changes in time
+       order, the last value given before each bucket -- the state a bucket
+       starts from;
+    3. within (key, bucket), facts and changes in time order (changes first on
+       a tie); a fact takes the last value given so far in its bucket, else
+       the state its bucket started from.
+
+    A fact with a null key or time gets nulls. "" (a JSON null) reads as null.
+    """
+    carried = [F.when(F.map_contains_key("row", c), F.coalesce(F.col("row")[c], F.lit(""))).alias(c)
+               for c in columns]
+    changes = (change_rows.where(F.col("table") == table)
+               .select(F.col("pk").alias("_key"), F.col("es").alias("_t"), F.lit(0).alias("_kind"),
+                       F.struct("es", "partition", "offset", "position").alias("_seq"),
+                       F.struct(*carried).alias("_chg"))
+               .where(F.col("_t").isNotNull())
+               .withColumn("_fact", F.lit(None).cast(T.StructType(facts.schema.fields))))
+    lookups = (facts.select(F.col(key).cast("bigint").alias("_key"), at_ms.alias("_t"), F.lit(1).alias("_kind"),
+                            F.lit(None).cast(changes.schema["_seq"].dataType).alias("_seq"),
+                            F.lit(None).cast(changes.schema["_chg"].dataType).alias("_chg"),
+                            F.struct(*facts.columns).alias("_fact")))
+    misses = lookups.where(F.col("_key").isNull() | F.col("_t").isNull())
+    events = (lookups.where(F.col("_key").isNotNull() & F.col("_t").isNotNull()).unionByName(changes)
+              .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_ms))))
+
+    first_bucket = F.lit(-(2 ** 62))
+    snap = snapshot.select(F.col("id").cast("bigint").alias("_key"), first_bucket.alias("_bucket"),
+                           *[cell_text(snapshot, c, exact=True).alias(c) for c in columns])
+    per_bucket = (changes.withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_ms)))
+                  .groupBy("_key", "_bucket")
+                  .agg(*[F.max_by(F.col("_chg")[c], F.when(F.col("_chg")[c].isNotNull(), F.col("_seq"))).alias(c)
+                         for c in columns]))
+    fact_buckets = (events.where(F.col("_kind") == 1).select("_key", "_bucket").distinct()
+                    .select("_key", "_bucket", *[F.lit(None).cast("string").alias(c) for c in columns]))
+    before = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (snap.unionByName(per_bucket).unionByName(fact_buckets)
+              .groupBy("_key", "_bucket").agg(*[F.max(c).alias(c) for c in columns])
+              .select("_key", "_bucket", *[F.last(c, ignorenulls=True).over(before).alias(f"_start_{c}")
+                                           for c in columns]))
+
+    in_bucket = (Window.partitionBy("_key", "_bucket").orderBy("_t", "_kind", "_seq")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (events.select("_key", "_bucket", "_kind", "_fact",
+                           *[F.last(F.col("_chg")[c], ignorenulls=True).over(in_bucket).alias(f"_run_{c}")
+                             for c in columns])
+             .where(F.col("_kind") == 1)
+             .join(starts, ["_key", "_bucket"], "left"))
+    resolved = found.select(
+        "_fact", *[_blank_as_null(F.coalesce(f"_run_{c}", f"_start_{c}")).alias(f"_dim_{c}") for c in columns])
+    missed = misses.select("_fact", *[F.lit(None).cast("string").alias(f"_dim_{c}") for c in columns])
+    out = resolved.unionByName(missed)
+    return out.select("_fact.*", *[f"_dim_{c}" for c in columns])

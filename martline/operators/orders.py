@@ -9,7 +9,7 @@ from martline.functions.keys import integer_text, money_text
 from martline.functions.time import (completed_years, date_text, datetime_text, timestamp_day,
                                      timestamp_hour)
 from martline.operators.cdc import change_order
-from martline.operators.dims import PROVINCE_COLUMNS, as_of_join
+from martline.operators.dims import PROVINCE_COLUMNS, as_of_join, as_of_lookup, dimension_versions
 
 HEADER_MONEY = ("total_amount", "activity_reduce_amount", "coupon_reduce_amount",
                 "original_total_amount", "feight_fee", "feight_fee_reduce")
@@ -132,25 +132,15 @@ def order_join_unmatched(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return lone_lines.unionByName(lone_headers)
 
 
-def enrich_user(headers: DataFrame, user_versions: DataFrame) -> DataFrame:
-    """Add the buyer's gender and age at the header's create time; unknown users give nulls."""
-    joined = as_of_join(headers, "user_id", F.unix_millis(F.col("create_time")), user_versions,
-                        ("gender", "birthday"))
-    birthday = date_text(F.col("_dim_birthday"))
+def _user_fields(joined: DataFrame) -> DataFrame:
     return (joined
             .withColumn("user_gender", F.col("_dim_gender"))
-            .withColumn("user_age", completed_years(birthday, timestamp_day(F.col("create_time"))))
+            .withColumn("user_age", completed_years(date_text(F.col("_dim_birthday")),
+                                                    timestamp_day(F.col("create_time"))))
             .drop("_dim_gender", "_dim_birthday"))
 
 
-def enrich_province(headers: DataFrame, province_versions: DataFrame) -> DataFrame:
-    """Add province name and codes as of the header's create time; unknown provinces give nulls.
-
-    Provinces are a short list: adaptive execution broadcasts their versions
-    when the runtime size is below its threshold, and shuffles them otherwise.
-    """
-    joined = as_of_join(headers, "province_id", F.unix_millis(F.col("create_time")), province_versions,
-                        PROVINCE_COLUMNS)
+def _province_fields(joined: DataFrame) -> DataFrame:
     return (joined
             .withColumnRenamed("_dim_name", "province_name")
             .withColumnRenamed("_dim_area_code", "province_area_code")
@@ -159,6 +149,40 @@ def enrich_province(headers: DataFrame, province_versions: DataFrame) -> DataFra
             .drop("_dim_region_id"))
 
 
+def enrich_user(headers: DataFrame, user_versions: DataFrame) -> DataFrame:
+    """Add the buyer's gender and age from given user versions (e.g. the current rows)."""
+    return _user_fields(as_of_join(headers, "user_id", F.unix_millis(F.col("create_time")), user_versions,
+                                   ("gender", "birthday")))
+
+
+def enrich_province(headers: DataFrame, province_versions: DataFrame) -> DataFrame:
+    """Add province name and codes from given province versions; unknown provinces give nulls.
+
+    No broadcast hint: adaptive execution broadcasts the versions when their
+    runtime size is below its threshold, and shuffles them otherwise.
+    """
+    return _province_fields(as_of_join(headers, "province_id", F.unix_millis(F.col("create_time")),
+                                       province_versions, PROVINCE_COLUMNS))
+
+
+def enrich_user_as_of(headers: DataFrame, users: DataFrame, change_rows: DataFrame) -> DataFrame:
+    """Add the buyer's gender and age at the header's create time; unknown users give nulls."""
+    return _user_fields(as_of_lookup(headers, "user_id", F.unix_millis(F.col("create_time")), users,
+                                     change_rows, "user_info", ("gender", "birthday")))
+
+
+def enrich_province_as_of(headers: DataFrame, provinces: DataFrame, change_rows: DataFrame) -> DataFrame:
+    """Add province name and codes as of the header's create time; unknown provinces give nulls.
+
+    Provinces are a short list: their versions (state after each change) are
+    joined on the id and time range, and adaptive execution broadcasts them at
+    run time, so the headers are never shuffled for this join and no hot
+    province can overload a task.
+    """
+    versions = dimension_versions(provinces, change_rows, "base_province", PROVINCE_COLUMNS)
+    return enrich_province(headers, versions)
+
+
 def _side(alias: str):
     def column(name: str):
         return F.col(f"{alias}.{name}")
@@ -191,14 +215,19 @@ def header_columns_for_wide(headers: DataFrame) -> DataFrame:
                           "expire_time", "refundable_time", "operate_time", "create_time")
 
 
-def order_wide(headers: DataFrame, lines: DataFrame, user_versions: DataFrame,
-               province_versions: DataFrame, seconds: int | None = JOIN_WINDOW_SECONDS) -> DataFrame:
-    """Wide order rows: enrich headers (one row per order), then pair them with lines.
-
-    Enriching before the pairing joins the dimensions once per order rather
-    than once per line.
-    """
-    enriched = enrich_province(enrich_user(header_columns_for_wide(headers), user_versions),
-                               province_versions)
+def order_wide_from(enriched: DataFrame, lines: DataFrame, seconds: int | None = JOIN_WINDOW_SECONDS) -> DataFrame:
+    """Pair enriched headers (one row per order) with lines into wide rows."""
     line_cols = lines.select("id", "order_id", "sku_id", *LINE_MONEY, "sku_num", "sku_name", "create_time")
     return wide_rows(order_interval_join(enriched, line_cols, seconds)).select(*WIDE_COLUMNS)
+
+
+def order_wide(headers: DataFrame, lines: DataFrame, users: DataFrame, provinces: DataFrame,
+               change_rows: DataFrame, seconds: int | None = JOIN_WINDOW_SECONDS) -> DataFrame:
+    """Wide order rows: enrich headers as of their time (one row per order), then pair them with lines.
+
+    Enriching before the pairing looks the dimensions up once per order
+    rather than once per line.
+    """
+    enriched = enrich_province_as_of(enrich_user_as_of(header_columns_for_wide(headers), users, change_rows),
+                                     provinces, change_rows)
+    return order_wide_from(enriched, lines, seconds)

@@ -251,8 +251,8 @@ def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
     rows = W.change_rows(spark, base, W.ORDER_TABLES).persist()
     try:
         headers, lines = W.insert_headers(rows), W.insert_lines(rows)
-        wide = orders.order_wide(headers, lines, W.user_versions(spark, base, rows),
-                                 W.province_versions(spark, base, rows))
+        wide = orders.order_wide(headers, lines, read_table(spark, base, "user_info"),
+                                 read_table(spark, base, "base_province"), rows)
         write_wide_batch(wide, out, batch)
         sinks.write_table(orders.order_join_unmatched(headers, lines), f"{out}/order_unpaired")
     finally:

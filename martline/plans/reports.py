@@ -191,14 +191,14 @@ def order_join_unmatched(spark: SparkSession, base: str) -> DataFrame:
 def order_enrich_user(spark: SparkSession, base: str) -> DataFrame:
     rows = W.change_rows(spark, base, ("order_info", "user_info"))
     headers = W.insert_headers(rows).select("id", "user_id", "create_time")
-    return orders.enrich_user(headers, W.user_versions(spark, base, rows)).select(
+    return orders.enrich_user_as_of(headers, read_table(spark, base, "user_info"), rows).select(
         "id", "user_id", "create_time", "user_gender", "user_age")
 
 
 def order_enrich_province(spark: SparkSession, base: str) -> DataFrame:
     rows = W.change_rows(spark, base, ("order_info", "base_province"))
     headers = W.insert_headers(rows).select("id", "province_id", "create_time")
-    return orders.enrich_province(headers, W.province_versions(spark, base, rows)).select(
+    return orders.enrich_province_as_of(headers, read_table(spark, base, "base_province"), rows).select(
         "id", "province_id", "province_name", "province_area_code", "province_3166_2_code",
         "province_iso_code")
 

@@ -53,8 +53,8 @@ def province_versions(spark: SparkSession, base: str, rows: DataFrame) -> DataFr
 def wide_orders(spark: SparkSession, base: str) -> DataFrame:
     """Wide order rows computed from the raw feed and snapshots."""
     rows = change_rows(spark, base, ORDER_TABLES)
-    return order_wide(insert_headers(rows), insert_lines(rows), user_versions(spark, base, rows),
-                      province_versions(spark, base, rows))
+    return order_wide(insert_headers(rows), insert_lines(rows), read_table(spark, base, "user_info"),
+                      read_table(spark, base, "base_province"), rows)
 
 
 def users_current(spark: SparkSession, base: str, apply_deletes: bool = False) -> DataFrame:

@@ -97,3 +97,20 @@ def test_fact_records_are_json_without_null_cells(spark):
     facts = cdc.fact_rows(cdc.parse_cdc_rows(feed(spark, [envelope("order_info", "INSERT", [{"id": "1", "note": None}])])))
     rec = cdc.fact_records(facts).first()
     assert (rec["topic"], rec["key"], json.loads(rec["value"])) == ("DWD_ORDER_INFO_I", "1", {"id": "1"})
+
+
+def test_bucketed_lookup_carries_state_across_buckets(spark):
+    provinces = spark.createDataFrame([(1, "Old", "1", "100", "I-1", "P-1")], BASE_PROVINCE)
+    changes = [envelope("base_province", "UPDATE", [{"id": "1", "name": "Mid"}], es=5_000),
+               envelope("base_province", "UPDATE", [{"id": "1", "area_code": None}], es=9_000),
+               envelope("base_province", "UPDATE", [{"id": "1", "name": "New"}], es=9_000),
+               envelope("base_province", "INSERT", [{"id": "2", "name": "Late"}], es=20_000)]
+    rows = cdc.parse_cdc_rows(feed(spark, changes))
+    facts = spark.createDataFrame([(1, 1, 4_999), (2, 1, 5_000), (3, 1, 8_999), (4, 1, 9_000), (5, 1, 50_000),
+                                   (6, 2, 19_999), (7, 2, 20_000), (8, None, 9_000), (9, 1, None)],
+                                  "fact long, province_id long, at long")
+    got = {r["fact"]: (r["_dim_name"], r["_dim_area_code"]) for r in
+           dims.as_of_lookup(facts, "province_id", F.col("at"), provinces, rows, "base_province",
+                             dims.PROVINCE_COLUMNS, bucket_ms=1_000).collect()}
+    assert got == {1: ("Old", "100"), 2: ("Mid", "100"), 3: ("Mid", "100"), 4: ("New", None),
+                   5: ("New", None), 6: (None, None), 7: ("Late", None), 8: (None, None), 9: (None, None)}

@@ -54,9 +54,7 @@ def test_wide_row_keeps_line_time_and_header_day(spark):
                            envelope("order_detail", "INSERT", [line(11, 1, "2021-03-01 00:00:01"),
                                                                line(12, 2, "2021-03-01 10:00:00")])])
     wide = orders.order_wide(orders.last_insert_per_id(orders.order_headers_typed(rows)),
-                             orders.last_insert_per_id(orders.order_lines_typed(rows)),
-                             dims.dimension_versions(users, rows, "user_info", ("gender", "birthday")),
-                             dims.dimension_versions(provinces, rows, "base_province", dims.PROVINCE_COLUMNS))
+                             orders.last_insert_per_id(orders.order_lines_typed(rows)), users, provinces, rows)
     got = {r["detail_id"]: r for r in wide.collect()}
     first = got[11]
     assert first["create_time"] == datetime.datetime(2021, 3, 1, 0, 0, 1)
