@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.functions.keys import fact_topic
 from martline.operators import activity, cdc, dims, orders, pagelog
 from martline.operators.pagelog import is_session_entry, valid_logs
 from martline.plans import sinks
@@ -258,8 +257,3 @@ def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
     finally:
         rows.unpersist()
     return read_wide(spark, out)
-
-
-__all__ = ["dau_job", "cdc_route_job", "dim_bootstrap_job", "order_wide_job", "read_dau", "read_facts",
-           "read_dim_cells", "read_wide", "write_dau_batch", "write_route_batch", "write_wide_batch",
-           "write_snapshot_cells", "read_cdc_rejects", "read_log_rejects", "fact_topic"]

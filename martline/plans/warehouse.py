@@ -12,8 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.operators.cdc import parse_cdc_rows
-from martline.operators.dims import (PROVINCE_COLUMNS, dim_province_current, dim_user_current,
-                                     dimension_versions)
+from martline.operators.dims import dim_province_current, dim_user_current
 from martline.operators.orders import (last_insert_per_id, order_headers_typed, order_lines_typed,
                                        order_wide)
 from martline.sources.tables import read_table
@@ -41,15 +40,6 @@ def insert_lines(rows: DataFrame) -> DataFrame:
     return last_insert_per_id(order_lines_typed(rows))
 
 
-def user_versions(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
-    return dimension_versions(read_table(spark, base, "user_info"), rows, "user_info", ("gender", "birthday"))
-
-
-def province_versions(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame:
-    return dimension_versions(read_table(spark, base, "base_province"), rows, "base_province",
-                              PROVINCE_COLUMNS)
-
-
 def wide_orders(spark: SparkSession, base: str) -> DataFrame:
     """Wide order rows computed from the raw feed and snapshots."""
     rows = change_rows(spark, base, ORDER_TABLES)

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from martline.functions.time import completed_years
-from martline.operators import cdc, dims, orders
+from martline.operators import cdc, orders
 from martline.schemas import BASE_PROVINCE, USER_INFO
 from tests.records import envelope, records
 
