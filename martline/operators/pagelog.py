@@ -108,10 +108,14 @@ def is_session_entry() -> Column:
 
 
 def session_entries(records: DataFrame) -> DataFrame:
-    """Distinct valid logs that start a session."""
-    texts = records.select("value").where(F.col("value").isNotNull()).distinct()
-    return (valid_logs(texts).where(is_session_entry())
-            .select("value", "mid", "uid", "ch", "page_id", "ts", "dt", "hr"))
+    """Distinct valid logs that start a session.
+
+    Logs are decoded and filtered before the deduplication, so only entries
+    reach the shuffle; every output column is a function of the text, so
+    grouping on all of them merges exactly the repeated texts.
+    """
+    entries = valid_logs(records.select("value")).where(is_session_entry())
+    return entries.select("value", "mid", "uid", "ch", "page_id", "ts", "dt", "hr").distinct()
 
 
 def distinct_page_views(records: DataFrame, *columns: str) -> DataFrame:
