@@ -315,3 +315,7 @@ def hourly_orders(spark: SparkSession, base: str, day: str = D.DAY) -> DataFrame
 def payment_rate(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
     rows = W.change_rows(spark, base, ("order_info", "payment_info"))
     return sales.payment_rate(W.insert_headers(rows), rows.where(F.col("table") == "payment_info"), as_of, days)
+
+
+def dau_by_area(spark: SparkSession, base: str, day: str = D.DAY) -> DataFrame:
+    return activity.dau_by_area(dau_rows(spark, base), W.provinces_current(spark, base), day)
