@@ -132,3 +132,39 @@ def payment_rate(headers: DataFrame, payment_rows: DataFrame, as_of: str, days:
         "dt", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("paid", F.lit(0)).cast("bigint").alias("paid"))
     return out.withColumn("rate", F.when(F.col("orders") > 0, F.col("paid") / F.col("orders")))
+
+
+# Order status codes in the status log: paid and shipped.
+PAID_STATUS = "1002"
+SHIPPED_STATUS = "1004"
+
+
+def order_status_durations(headers: DataFrame, status_rows: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """Per creation day of the range: orders, how many were paid and shipped, and the mean minutes to each.
+
+    An order's payment and shipping times are the first status-log entries
+    with those codes; minutes count from the header's create_time.
+    """
+    start, end = day_range(as_of, days)
+    orders = (headers.where(_in_range("create_time", as_of, days))
+              .select("id", "create_time", timestamp_day(F.col("create_time")).alias("dt")))
+    log = (status_rows.where(F.col("type") == "INSERT")
+           .select(F.col("row")["order_id"].try_cast("bigint").alias("id"),
+                   F.col("row")["order_status"].alias("status"),
+                   datetime_text(F.col("row")["operate_time"]).alias("at")))
+    firsts = log.groupBy("id").agg(
+        F.min(F.when(F.col("status") == PAID_STATUS, F.col("at"))).alias("paid_at"),
+        F.min(F.when(F.col("status") == SHIPPED_STATUS, F.col("at"))).alias("shipped_at"))
+    created = F.unix_seconds(F.col("create_time"))
+    joined = orders.join(firsts, "id", "left").select(
+        "dt", (F.unix_seconds(F.col("paid_at")) - created).alias("to_pay"),
+        (F.unix_seconds(F.col("shipped_at")) - created).alias("to_ship"))
+    per_day = joined.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("to_pay").alias("paid"),
+        F.round(F.avg("to_pay") / 60.0, 4).alias("avg_minutes_to_pay"),
+        F.count("to_ship").alias("shipped"), F.round(F.avg("to_ship") / 60.0, 4).alias("avg_minutes_to_ship"))
+    days_df = headers.sparkSession.range(1).select(F.explode(F.sequence(start, end)).alias("dt"))
+    return (days_df.join(F.broadcast(per_day), "dt", "left")
+            .select("dt", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+                    F.coalesce("paid", F.lit(0)).cast("bigint").alias("paid"), "avg_minutes_to_pay",
+                    F.coalesce("shipped", F.lit(0)).cast("bigint").alias("shipped"), "avg_minutes_to_ship"))

@@ -319,3 +319,9 @@ def payment_rate(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int
 
 def dau_by_area(spark: SparkSession, base: str, day: str = D.DAY) -> DataFrame:
     return activity.dau_by_area(dau_rows(spark, base), W.provinces_current(spark, base), day)
+
+
+def order_status_durations(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
+    rows = W.change_rows(spark, base, ("order_info", "order_status_log"))
+    return sales.order_status_durations(W.insert_headers(rows), rows.where(F.col("table") == "order_status_log"),
+                                        as_of, days)
