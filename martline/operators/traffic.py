@@ -221,3 +221,24 @@ def page_path(records: DataFrame, as_of: str, days: int = 7,
 __all__ = ["pv_by_day", "uv_by_day", "visit_total", "channel_pv", "conversion_funnel",
            "channel_bounce_rate", "new_vs_returning", "page_path", "session_views",
            "session_summary", "first_view_days", "is_session_entry"]
+
+
+def cart_abandonment(records: DataFrame, as_of: str, days: int = 7,
+                     assigned: DataFrame | None = None) -> DataFrame:
+    """Per channel, sessions of the range that viewed the cart, and those with no trade page.
+
+    A session abandons its cart when it has a cart view and no trade view;
+    ``abandon_rate`` is their share of the cart sessions.
+    """
+    start, end = day_range(as_of, days)
+    if assigned is None:
+        assigned = session_views(records, from_day=start)
+    flags = (assigned.groupBy("mid", "session_no")
+             .agg(F.max(F.when(F.col("is_entry"), F.struct("dt", "ch"))).alias("entry"),
+                  F.max((F.col("page_id") == "cart").cast("int")).alias("cart"),
+                  F.max((F.col("page_id") == "trade").cast("int")).alias("trade"))
+             .where(F.col("entry.dt").between(start, end) & (F.col("cart") == 1)))
+    out = flags.groupBy(F.col("entry.ch").alias("ch")).agg(
+        F.count(F.lit(1)).alias("cart_sessions"),
+        F.count_if(F.coalesce(F.col("trade"), F.lit(0)) == 0).alias("abandoned"))
+    return out.withColumn("abandon_rate", F.col("abandoned") / F.col("cart_sessions"))

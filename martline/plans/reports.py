@@ -325,3 +325,8 @@ def order_status_durations(spark: SparkSession, base: str, as_of: str = D.AS_OF,
     rows = W.change_rows(spark, base, ("order_info", "order_status_log"))
     return sales.order_status_durations(W.insert_headers(rows), rows.where(F.col("table") == "order_status_log"),
                                         as_of, days)
+
+
+def cart_abandonment(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
+    return traffic.cart_abandonment(W.log_records(spark, base), as_of, days,
+                                    assigned=_sessions(spark, base, as_of, days))
