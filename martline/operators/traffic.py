@@ -242,3 +242,19 @@ def cart_abandonment(records: DataFrame, as_of: str, days: int = 7,
         F.count(F.lit(1)).alias("cart_sessions"),
         F.count_if(F.coalesce(F.col("trade"), F.lit(0)) == 0).alias("abandoned"))
     return out.withColumn("abandon_rate", F.col("abandoned") / F.col("cart_sessions"))
+
+
+def search_keywords(records: DataFrame, as_of: str, days: int = 7, num: int = 10) -> DataFrame:
+    """Per day of the range, the ``num`` keywords searched most often (ties by keyword).
+
+    Searches are distinct page views whose item is a keyword. Counts are
+    aggregated per (day, keyword) before ranking, so the ranking window holds
+    one row per keyword of a day.
+    """
+    start, end = day_range(as_of, days)
+    views = (distinct_page_views(records, "dt", "item", "item_type")
+             .where(F.col("dt").between(start, end) & (F.col("item_type") == "keyword") & F.col("item").isNotNull()))
+    counts = views.groupBy("dt", F.col("item").alias("keyword")).agg(F.count(F.lit(1)).alias("searches"))
+    rank = F.row_number().over(Window.partitionBy("dt").orderBy(F.desc("searches"), F.asc("keyword")))
+    return (counts.withColumn("rank", rank.cast("int")).where(F.col("rank") <= num)
+            .select("dt", "rank", "keyword", "searches"))

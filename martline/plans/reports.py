@@ -330,3 +330,8 @@ def order_status_durations(spark: SparkSession, base: str, as_of: str = D.AS_OF,
 def cart_abandonment(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS) -> DataFrame:
     return traffic.cart_abandonment(W.log_records(spark, base), as_of, days,
                                     assigned=_sessions(spark, base, as_of, days))
+
+
+def search_keywords(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS,
+                    num: int = 10) -> DataFrame:
+    return traffic.search_keywords(W.log_records(spark, base), as_of, days, num)
