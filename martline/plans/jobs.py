@@ -257,3 +257,23 @@ def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
     finally:
         rows.unpersist()
     return read_wide(spark, out)
+
+
+# ------------------------------------------------------------------ compaction
+
+
+def compact_dau(spark: SparkSession, out: str, new_out: str) -> DataFrame:
+    """Write the resolved DAU table (one row per device-day) to a new folder as batch 0.
+
+    Readers of ``new_out`` see the same rows as readers of ``out`` with one
+    candidate per key; ``out`` is only read, never overwritten.
+    """
+    resolved = sinks.read_earliest(spark, f"{out}/dau", ["dt", "mid"], ["ts", "entry_text"], DAU_STORED)
+    sinks.write_batch(resolved, f"{new_out}/dau", 0, ["dt"])
+    return read_dau(spark, new_out)
+
+
+def compact_wide(spark: SparkSession, out: str, new_out: str) -> DataFrame:
+    """Write the resolved wide table (one row per day and line) to a new folder as batch 0."""
+    sinks.write_batch(read_wide(spark, out), f"{new_out}/order_wide", 0, ["create_date"])
+    return read_wide(spark, new_out)

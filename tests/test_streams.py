@@ -111,3 +111,13 @@ def test_router_resumes_after_a_stop_and_replays_change_nothing(spark, scratch):
     assert rows(jobs.read_facts(spark, out)) == facts
     expected = jobs.cdc_route_job(spark, SOURCE, os.path.join(scratch, "batch"))
     assert facts == rows(expected)
+
+
+def test_compaction_keeps_the_rows(spark, scratch):
+    records = read_table(spark, SOURCE, "log_records")
+    jobs.write_dau_batch(records.where(F.col("offset") % 2 == 0), scratch, 0)
+    jobs.write_dau_batch(records, scratch, 1)
+    compacted = os.path.join(scratch, "compacted")
+    assert rows(jobs.compact_dau(spark, scratch, compacted)) == rows(jobs.read_dau(spark, scratch))
+    stored = spark.read.parquet(os.path.join(compacted, "dau"))
+    assert stored.count() == stored.select("dt", "mid").distinct().count()
