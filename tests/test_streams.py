@@ -115,7 +115,7 @@ def test_router_resumes_after_a_stop_and_replays_change_nothing(spark, scratch):
 
 def test_compaction_keeps_the_rows(spark, scratch):
     records = read_table(spark, SOURCE, "log_records")
-    jobs.write_dau_batch(records.where(F.col("offset") % 2 == 0), scratch, 0)
+    jobs.write_dau_batch(records.where(F.col("offset") < 300), scratch, 0)
     jobs.write_dau_batch(records, scratch, 1)
     compacted = os.path.join(scratch, "compacted")
     assert rows(jobs.compact_dau(spark, scratch, compacted)) == rows(jobs.read_dau(spark, scratch))
