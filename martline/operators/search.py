@@ -119,20 +119,20 @@ def bm25_scores(stats: DataFrame, matches: DataFrame, keyword: str) -> DataFrame
 def global_rank(scored: DataFrame, workdir: str, rank_col: str = "rank") -> DataFrame:
     """1-based position by score descending, then detail_id ascending, without one big task.
 
-    The scored rows are first written to ``workdir`` (a folder of the shared
-    storage), so the passes below read fixed files. Rows are then
+    The scored rows are first written to ``workdir`` (a new folder of the
+    shared storage), so the passes below read fixed files. Rows are then
     range-partitioned and sorted; each partition's rows are numbered locally
     and offset by the sizes of the partitions before it (one small row per
     partition). (score, detail_id) is a total order, so every pass over the
     files sees the same partitions.
     """
     spark = scored.sparkSession
-    scored.write.mode("overwrite").parquet(f"{workdir}/scored")
+    scored.write.mode("errorifexists").parquet(f"{workdir}/scored")
     ordered = (spark.read.parquet(f"{workdir}/scored")
                .orderBy(F.desc("score"), F.asc("detail_id"))
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mono", F.monotonically_increasing_id()))
-    ordered.write.mode("overwrite").parquet(f"{workdir}/ordered")
+    ordered.write.mode("errorifexists").parquet(f"{workdir}/ordered")
     ordered = spark.read.parquet(f"{workdir}/ordered")
     sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition reaches this window.

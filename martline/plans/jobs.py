@@ -131,7 +131,7 @@ def cdc_route_job(spark: SparkSession, base: str, out: str, batch: int = 0,
     write_snapshot_cells(snapshots, out, dim_tables)
     write_route_batch(records, out, batch, fact_tables, dim_tables)
     # The position is stored only after every output of the batch is written.
-    sinks.write_table(offsets.offset_ledger(records), f"{out}/position")
+    sinks.write_batch(offsets.offset_ledger(records), f"{out}/position", batch)
     return read_facts(spark, out)
 
 
@@ -171,8 +171,8 @@ def dim_bootstrap_job(spark: SparkSession, base: str, out: str,
     the product rows, as it drops every table outside its lists.
     """
     rows = bootstrap_rows(spark, base, tables)
-    sinks.write_table(bootstrap_envelopes(rows), f"{out}/ODS_BASE_DB_C")
-    published = spark.read.parquet(f"{out}/ODS_BASE_DB_C")
+    sinks.write_batch(bootstrap_envelopes(rows), f"{out}/ODS_BASE_DB_C", -1)
+    published = spark.read.parquet(f"{out}/ODS_BASE_DB_C").where(F.col("batch") == -1).drop("batch")
     write_route_batch(published, out, -1)
     return rows
 
@@ -253,7 +253,7 @@ def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
         wide = orders.order_wide(headers, lines, read_table(spark, base, "user_info"),
                                  read_table(spark, base, "base_province"), rows)
         write_wide_batch(wide, out, batch)
-        sinks.write_table(orders.order_join_unmatched(headers, lines), f"{out}/order_unpaired")
+        sinks.write_batch(orders.order_join_unmatched(headers, lines), f"{out}/order_unpaired", batch)
     finally:
         rows.unpersist()
     return read_wide(spark, out)

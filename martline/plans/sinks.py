@@ -23,14 +23,6 @@ def write_batch(df: DataFrame, path: str, batch: int, partition_cols: Sequence[s
      .parquet(path))
 
 
-def write_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    """Replace a whole table (used for quarantine and side tables of a backfill)."""
-    writer = df.write.mode("overwrite")
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
-
-
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Upserted view: per key, the row of the latest batch.
 
@@ -53,11 +45,11 @@ def read_earliest(spark: SparkSession, path: str, keys: Sequence[str], order: Se
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to ``path`` (shared storage) and read it back.
+    """Write ``df`` once to ``path`` (a new folder on shared storage) and read it back.
 
     Cuts the lineage of an intermediate that later steps use several times,
     so it is computed once and a lost executor re-reads files instead of
     recomputing the whole chain.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
