@@ -27,11 +27,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     of many files are left as they are.
     """
     df = spark.read.schema(TABLES[name]).parquet(table_path(base, name))
-    if name in STREAM_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spread(df) if name in STREAM_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer partitions than cores.
+
+    Sessions that expose no partition count (remote sessions) are left as they are.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_stream_table(spark: SparkSession, base: str, name: str,
