@@ -111,9 +111,20 @@ def read_facts(spark: SparkSession, out: str) -> DataFrame:
     return first.select("r.topic", "r.partition", "r.offset", "position", "r.pk", "r.row")
 
 
-def read_dim_cells(spark: SparkSession, out: str) -> DataFrame:
-    """Dimension cells: per cell the last write in change order, over all batches."""
-    return dims.resolve_cells(spark.read.parquet(f"{out}/dims").drop("batch"))
+def read_dim_cells(spark: SparkSession, out: str, compacted: str | None = None) -> DataFrame:
+    """Dimension cells: per cell the last write in change order, over all batches.
+
+    With ``compacted`` (made by ``compact_cells``), the compacted cells are
+    combined with only the batches written after them; the batch filter
+    prunes the older batch folders.
+    """
+    writes = spark.read.parquet(f"{out}/dims")
+    if compacted is not None:
+        base = spark.read.parquet(f"{compacted}/dims")
+        through = base.agg(F.max("batch")).first()[0]
+        newer = writes.where(F.col("batch") > F.lit(through)) if through is not None else writes
+        writes = base.unionByName(newer)
+    return dims.resolve_cells(writes.drop("batch"))
 
 
 def read_cdc_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -273,6 +284,23 @@ def compact_dau(spark: SparkSession, out: str, new_out: str) -> DataFrame:
     return read_dau(spark, new_out)
 
 
+def compact_cells(spark: SparkSession, out: str, new_out: str) -> DataFrame:
+    """Write the last write of every cell, with its change order, to a new folder.
+
+    The folder's batch number is the last batch it covers, so readers add
+    only later batches (``read_dim_cells(spark, out, compacted=new_out)``).
+    ``out`` is only read, never overwritten.
+    """
+    writes = spark.read.parquet(f"{out}/dims")
+    through = writes.agg(F.max("batch")).first()[0]
+    last = (writes.where(F.col("batch") <= F.lit(through))
+            .groupBy("dim_table", "id", "column")
+            .agg(F.max_by(F.struct("value", "seq"), "seq").alias("w"))
+            .select("dim_table", "id", "column", "w.value", "w.seq"))
+    sinks.write_batch(last, f"{new_out}/dims", through, ["dim_table"])
+    return read_dim_cells(spark, out, compacted=new_out)
+
+
 def compact_wide(spark: SparkSession, out: str, new_out: str) -> DataFrame:
     """Write the resolved wide table (one row per day and line) to a new folder as batch 0."""
     sinks.write_batch(read_wide(spark, out), f"{new_out}/order_wide", 0, ["create_date"])

@@ -121,3 +121,15 @@ def test_compaction_keeps_the_rows(spark, scratch):
     assert rows(jobs.compact_dau(spark, scratch, compacted)) == rows(jobs.read_dau(spark, scratch))
     stored = spark.read.parquet(os.path.join(compacted, "dau"))
     assert stored.count() == stored.select("dt", "mid").distinct().count()
+
+
+def test_compacted_cells_plus_later_batches_equal_all_batches(spark, scratch):
+    records = read_table(spark, SOURCE, "change_records")
+    out = os.path.join(scratch, "router")
+    jobs.write_route_batch(records.where(F.col("offset") < 40), out, 0)
+    jobs.write_route_batch(records.where((F.col("offset") >= 40) & (F.col("offset") < 80)), out, 1)
+    compacted = os.path.join(scratch, "compacted")
+    assert rows(jobs.compact_cells(spark, out, compacted)) == rows(jobs.read_dim_cells(spark, out))
+    jobs.write_route_batch(records.where(F.col("offset") >= 80), out, 2)
+    assert spark.read.parquet(os.path.join(out, "dims")).where(F.col("batch") == 2).count() > 0
+    assert rows(jobs.read_dim_cells(spark, out, compacted=compacted)) == rows(jobs.read_dim_cells(spark, out))
