@@ -256,7 +256,7 @@ def sku_name_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _day_rows(spark: SparkSession, base: str, day: str) -> DataFrame:
-    return search.day_rows(W.wide_orders(spark, base), day)
+    return search.day_rows(W.wide_orders(spark, base, day), day)
 
 
 def item_match(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day: str = D.DAY) -> DataFrame:

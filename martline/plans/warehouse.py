@@ -10,7 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martline.functions.time import check_day, timestamp_day
 from martline.operators.cdc import parse_cdc_rows
 from martline.operators.dims import dim_province_current, dim_user_current
 from martline.operators.orders import (last_insert_per_id, order_headers_typed, order_lines_typed,
@@ -40,10 +42,17 @@ def insert_lines(rows: DataFrame) -> DataFrame:
     return last_insert_per_id(order_lines_typed(rows))
 
 
-def wide_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Wide order rows computed from the raw feed and snapshots."""
+def wide_orders(spark: SparkSession, base: str, day: str | None = None) -> DataFrame:
+    """Wide order rows computed from the raw feed and snapshots.
+
+    With ``day``, headers are cut to that create date before the dimension
+    lookups, so a one-day report never enriches the rest of the history.
+    """
     rows = change_rows(spark, base, ORDER_TABLES)
-    return order_wide(insert_headers(rows), insert_lines(rows), read_table(spark, base, "user_info"),
+    headers = insert_headers(rows)
+    if day is not None:
+        headers = headers.where(timestamp_day(F.col("create_time")) == F.lit(check_day(day)).cast("date"))
+    return order_wide(headers, insert_lines(rows), read_table(spark, base, "user_info"),
                       read_table(spark, base, "base_province"), rows)
 
 
