@@ -104,9 +104,12 @@ def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_
     bounds what the driver holds. Rows without a label or with a null text are left out.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = (docs.select("doc_id", "text").where(~held_out(F.col("doc_id")) & (F.length("text") <= max_chars))
-            .join(known, "doc_id").orderBy(F.xxhash64("text"), "doc_id").select("text", "quality").limit(max_rows)
-            .toPandas())
+    short = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")) & (F.length("text") <= max_chars))
+    chosen = (short.select("doc_id", F.xxhash64("text").alias("tie")).join(known, "doc_id")
+              .orderBy("tie", "doc_id").limit(max_rows).distinct())
+    # Only the texts chosen are moved: the other side has at most ``max_rows`` small rows.
+    rows = (short.withColumn("tie", F.xxhash64("text")).join(F.broadcast(chosen), ["doc_id", "tie"])
+            .dropDuplicates(["doc_id", "tie"]).orderBy("tie", "doc_id").select("text", "quality").toPandas())
     return fit(rows["text"].tolist(), rows["quality"].tolist())
 
 
