@@ -18,8 +18,8 @@ DATE_TEXT = "yyyy-MM-dd"
 
 
 def utc_day(ts_ms: Column) -> Column:
-    """UTC date of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(ts_ms / F.lit(DAY_MS)).cast("int"))
+    """UTC date of an epoch-millisecond time; null if it is too far off for a date."""
+    return F.date_from_unix_date(F.floor(ts_ms / F.lit(DAY_MS)).try_cast("int"))
 
 
 def utc_hour(ts_ms: Column) -> Column:

@@ -146,14 +146,15 @@ def dimension_versions(snapshot: DataFrame, change_rows: DataFrame, table: str,
 
     Version 0 is the snapshot (valid from the beginning); each change row adds
     the state after it, valid from its ``es`` up to the next change's ``es``.
-    A column no change has carried keeps its snapshot text.
+    A column no change has carried keeps its snapshot text. Changes without
+    ``es`` have no place in time, and are left out.
     """
     snap = snapshot.select(
         "id", F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("es"),
         F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
         F.lit(None).cast("int").alias("position"),
         *[cell_text(snapshot, c, exact=True).alias(c) for c in columns])
-    feed = change_rows.where(F.col("table") == table).select(
+    feed = change_rows.where((F.col("table") == table) & F.col("es").isNotNull()).select(
         F.col("pk").alias("id"), F.lit(1).alias("src"), "es", "partition", "offset", "position",
         *[F.when(F.map_contains_key("row", c), F.coalesce(F.col("row")[c], F.lit(""))).alias(c)
           for c in columns])

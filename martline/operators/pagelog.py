@@ -55,7 +55,7 @@ def decode_logs(records: DataFrame) -> DataFrame:
     reason = (F.when(F.col("value").isNull(), "null_value")
               .when(is_bad_json(F.col("value"), j), "bad_json")
               .when(F.col("mid").isNull() | (F.col("mid") == ""), "no_mid")
-              .when(F.col("ts").isNull(), "bad_ts"))
+              .when(utc_day(F.col("ts")).isNull(), "bad_ts"))
     page = j["page"]
     return (decoded
             .withColumn("reason", reason)

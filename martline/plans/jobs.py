@@ -17,6 +17,7 @@ from martline.operators import activity, cdc, dims, orders, pagelog
 from martline.operators.pagelog import is_session_entry, valid_logs
 from martline.plans import sinks
 from martline.plans import warehouse as W
+from martline.plans.stored import read_stored
 from martline.sources import offsets
 from martline.sources.tables import read_table
 
@@ -63,7 +64,7 @@ def read_dau(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_log_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(f"{out}/log_rejects").drop("batch")
+    return (read_stored(spark, f"{out}/log_rejects").drop("batch")
             .dropDuplicates(["partition", "offset"]))
 
 
@@ -104,7 +105,7 @@ def write_route_batch(records: DataFrame, out: str, batch: int,
 
 def read_facts(spark: SparkSession, out: str) -> DataFrame:
     """Facts, each change row once: an envelope met again later keeps its first position."""
-    facts = spark.read.parquet(f"{out}/facts")
+    facts = read_stored(spark, f"{out}/facts")
     first = facts.groupBy("env_key", "position").agg(
         F.min_by(F.struct("topic", "partition", "offset", "pk", "row"),
                  F.struct("partition", "offset")).alias("r"))
@@ -118,9 +119,9 @@ def read_dim_cells(spark: SparkSession, out: str, compacted: str | None = None)
     combined with only the batches written after them; the batch filter
     prunes the older batch folders.
     """
-    writes = spark.read.parquet(f"{out}/dims")
+    writes = read_stored(spark, f"{out}/dims")
     if compacted is not None:
-        base = spark.read.parquet(f"{compacted}/dims")
+        base = read_stored(spark, f"{compacted}/dims")
         through = base.agg(F.max("batch")).first()[0]
         newer = writes.where(F.col("batch") > F.lit(through)) if through is not None else writes
         writes = base.unionByName(newer)
@@ -128,7 +129,7 @@ def read_dim_cells(spark: SparkSession, out: str, compacted: str | None = None)
 
 
 def read_cdc_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(f"{out}/cdc_rejects").drop("batch")
+    return (read_stored(spark, f"{out}/cdc_rejects").drop("batch")
             .dropDuplicates(["partition", "offset", "position"]))
 
 
@@ -208,7 +209,7 @@ def write_order_state_batch(records: DataFrame, out: str, batch: int) -> None:
 
 def read_order_state(spark: SparkSession, out: str) -> DataFrame:
     """Current orders: per id the last change in change order over all batches; a DELETE removes it."""
-    stored = spark.read.parquet(f"{out}/order_state")
+    stored = read_stored(spark, f"{out}/order_state")
     last = stored.groupBy("id").agg(F.max_by(F.struct(*[c for c in stored.columns if c not in ("id", "batch")]),
                                              F.struct("es", "partition", "offset", "position")).alias("r"))
     return (last.where(F.col("r.type") != "DELETE")
@@ -291,7 +292,7 @@ def compact_cells(spark: SparkSession, out: str, new_out: str) -> DataFrame:
     only later batches (``read_dim_cells(spark, out, compacted=new_out)``).
     ``out`` is only read, never overwritten.
     """
-    writes = spark.read.parquet(f"{out}/dims")
+    writes = read_stored(spark, f"{out}/dims")
     through = writes.agg(F.max("batch")).first()[0]
     last = (writes.where(F.col("batch") <= F.lit(through))
             .groupBy("dim_table", "id", "column")

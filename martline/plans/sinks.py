@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.plans.stored import read_stored
+
 
 def write_batch(df: DataFrame, path: str, batch: int, partition_cols: Sequence[str] = ()) -> None:
     """Write one batch of rows; a replayed batch replaces itself and nothing else."""
@@ -29,7 +31,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Se
     Keys must include the table's day column when reads filter by day, so the
     day filter prunes partitions before the resolution.
     """
-    stored = spark.read.parquet(path)
+    stored = read_stored(spark, path)
     payload = [c for c in columns if c not in keys]
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*payload), "batch").alias("r"))
     return latest.select(*keys, "r.*").select(*columns)
@@ -38,7 +40,7 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Se
 def read_earliest(spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
     """Per key, the row that sorts first by ``order`` across all batches."""
-    stored = spark.read.parquet(path)
+    stored = read_stored(spark, path)
     payload = [c for c in columns if c not in keys and c not in order]
     best = stored.groupBy(*keys).agg(F.min(F.struct(*order, *payload)).alias("r"))
     return best.select(*keys, "r.*").select(*columns)
