@@ -9,8 +9,8 @@ with the same anchor. Their bytes go to one shard for each anchor, where all the
 sorted by external induction (``induced_sort``); a window repeats if it shares at least its
 length with a neighbour in that order.
 
-Shards are as large as the runs of an anchor are different, and may exceed the memory: queues of
-the sort then lie on disk.
+A shard is as large as the different runs of one anchor. The queues of its sort go to disk beyond
+a limit; its bytes and their final order are held in memory.
 """
 
 from __future__ import annotations
