@@ -23,6 +23,11 @@ from martline.schemas import CHANGE_ENVELOPE_JSON
 FACT_TABLES = ("order_info", "order_detail", "payment_info")
 DIM_TABLES = ("user_info", "base_province")
 
+# A bare number with a fraction or exponent, and everything before it: whole strings, whole integers, other signs.
+_HAS_DECIMAL = r":\s*-?[0-9]+[.eE]"
+_DECIMAL = (r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+)'
+            r"(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)")
+
 CHANGE_ROW_COLUMNS = ["partition", "offset", "position", "table", "type", "es", "pk", "row"]
 
 
@@ -38,20 +43,26 @@ def _envelope_reason(value: Column, j: Column) -> Column:
             .when(no_key, "no_key"))
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def _quoted_decimals(value: Column) -> Column:
+    """``value`` with bare decimals as strings, since the parser would drop their trailing zeros and far digits."""
+    return F.when(value.rlike(_HAS_DECIMAL), F.regexp_replace(value, _DECIMAL, '$1"$2"')).otherwise(value)
+
+
+def decode_records(records: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """Every record decoded on its own, with its reject reason (null when valid).
 
     Columns: partition, offset, env_key (digest of the text), table, type, es,
-    pk_names, data, reason. A null value gives reason "null_value".
+    pk_names, data, reason, and those of the record named in ``carry``. A null
+    value gives reason "null_value".
     """
-    j = F.from_json("value", CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return (with_parsed(records.select("partition", "offset", "value"), j, "j")
+    j = F.from_json(_quoted_decimals(F.col("value")), CHANGE_ENVELOPE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    return (with_parsed(records.select("partition", "offset", "value", *carry), j, "j")
             .select("partition", "offset",
                     content_key(F.col("value")).alias("env_key"),
                     F.col("j.table").alias("table"), F.col("j.type").alias("type"),
                     F.col("j.es").alias("es"), F.col("j.pkNames").alias("pk_names"),
                     F.col("j.data").alias("data"),
-                    _envelope_reason(F.col("value"), F.col("j")).alias("reason")))
+                    _envelope_reason(F.col("value"), F.col("j")).alias("reason"), *carry))
 
 
 def dedupe_envelopes(decoded: DataFrame, tables: Iterable[str] | None = None) -> DataFrame:
@@ -81,19 +92,19 @@ def change_rows_per_record(records: DataFrame, tables: Iterable[str] | None = No
     """Change rows of each record on its own, without merging copies or redeliveries.
 
     Stateless, so it runs on a stream ahead of a stream-stream join; readers
-    of its output resolve repeated rows by key.
+    of its output resolve repeated rows by key. ``record_time`` is kept.
     """
-    decoded = decode_records(records)
+    decoded = decode_records(records, ["record_time"])
     if tables is not None:
         decoded = decoded.where(F.col("table").isin(*tables))
-    return exploded_rows(decoded).where(F.col("pk").isNotNull()).select(*CHANGE_ROW_COLUMNS)
+    return exploded_rows(decoded, ["record_time"]).where(F.col("pk").isNotNull()).select(*CHANGE_ROW_COLUMNS, "record_time")
 
 
-def exploded_rows(envelopes: DataFrame) -> DataFrame:
+def exploded_rows(envelopes: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """Every element of each valid envelope, with its position and key (null when unreadable)."""
     rows = (envelopes.where(F.col("reason").isNull())
             .select("partition", "offset", "env_key", "table", "type", "es", "pk_names",
-                    F.posexplode("data").alias("position", "row")))
+                    *carry, F.posexplode("data").alias("position", "row")))
     key_text = F.try_element_at(F.col("row"), F.get(F.col("pk_names"), 0))
     return rows.withColumn("pk", F.when(key_text.rlike(r"^-?[0-9]+$"), key_text.try_cast("bigint")))
 

@@ -58,7 +58,11 @@ def snapshot_rows(df: DataFrame, table: str, exact: bool = False) -> DataFrame:
 
 def cell_writes(snapshots: Sequence[DataFrame], change_rows: DataFrame | None,
                 tables: Sequence[str]) -> DataFrame:
-    """Every cell write with its order key ``seq``: snapshot writes first, then change order."""
+    """Every cell write with its order key ``seq``: snapshot writes first, then change order.
+
+    Change rows that carry their envelope's digest pass it on as ``env_key``.
+    """
+    keyed = change_rows is not None and "env_key" in change_rows.columns
     boot = None
     for rows in snapshots:
         cells = rows.select("table", "pk", F.explode("row").alias("column", "value"),
@@ -72,11 +76,25 @@ def cell_writes(snapshots: Sequence[DataFrame], change_rows: DataFrame | None,
     else:
         feed = (change_rows.where(F.col("table").isin(*tables))
                 .select("table", "pk", F.explode("row").alias("column", "value"),
-                        F.struct(F.lit(1).alias("src"), "es", "partition", "offset", "position").alias("seq"))
+                        F.struct(F.lit(1).alias("src"), "es", "partition", "offset", "position").alias("seq"),
+                        *(["env_key"] if keyed else []))
                 .withColumn("value", F.coalesce("value", F.lit(""))))
-        cells = feed if boot is None else boot.unionByName(feed)
+        cells = feed if boot is None else boot.unionByName(feed, allowMissingColumns=True)
     return cells.select(dim_topic(F.col("table")).alias("dim_table"), F.col("pk").alias("id"),
-                        "column", "value", "seq")
+                        "column", "value", "seq", *(["env_key"] if keyed else []))
+
+
+def first_deliveries(writes: DataFrame) -> DataFrame:
+    """Cell writes with an envelope that was delivered again placed at its first position only."""
+    return (writes.groupBy("dim_table", "id", "column", "env_key", F.col("seq.position").alias("position"))
+            .agg(F.min(F.struct("seq", "value")).alias("w"))
+            .select("dim_table", "id", "column", "env_key", "w.seq", "w.value"))
+
+
+def latest_instant(writes: DataFrame) -> DataFrame:
+    """The writes of each cell that tie on its latest ``es``; earlier ones can never win again."""
+    newest = Window.partitionBy("dim_table", "id", "column").orderBy(F.desc("seq.src"), F.desc("seq.es"))
+    return writes.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
 
 
 def resolve_cells(writes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martline.functions.keys import integer_text, money_text
@@ -16,6 +16,10 @@ HEADER_MONEY = ("total_amount", "activity_reduce_amount", "coupon_reduce_amount"
 HEADER_TIMES = ("create_time", "operate_time", "expire_time", "refundable_time")
 LINE_MONEY = ("order_price", "split_total_amount", "split_activity_amount", "split_coupon_amount")
 
+# Header columns that a wide row needs.
+HEADER_FOR_WIDE = ("id", "province_id", "order_status", "user_id", *HEADER_MONEY,
+                   "expire_time", "refundable_time", "operate_time", "create_time")
+
 # Largest distance between a line's and its header's create times that still pairs them.
 JOIN_WINDOW_SECONDS = 600
 
@@ -29,6 +33,11 @@ WIDE_COLUMNS = [
 ]
 
 
+def _carried(change_rows: DataFrame) -> list[str]:
+    """Columns about the record that typed rows keep where the change rows have them."""
+    return [c for c in ("env_key", "record_time") if c in change_rows.columns]
+
+
 def order_headers_typed(change_rows: DataFrame) -> DataFrame:
     """Typed ``order_info`` change rows of every operation."""
     row = F.col("row")
@@ -38,7 +47,7 @@ def order_headers_typed(change_rows: DataFrame) -> DataFrame:
                     integer_text(row["user_id"]).alias("user_id"),
                     row["order_status"].alias("order_status"),
                     *[money_text(row[c]).alias(c) for c in HEADER_MONEY],
-                    *[datetime_text(row[c]).alias(c) for c in HEADER_TIMES]))
+                    *[datetime_text(row[c]).alias(c) for c in HEADER_TIMES], *_carried(change_rows)))
 
 
 def order_lines_typed(change_rows: DataFrame) -> DataFrame:
@@ -51,7 +60,7 @@ def order_lines_typed(change_rows: DataFrame) -> DataFrame:
                     integer_text(row["sku_num"]).alias("sku_num"),
                     row["sku_name"].alias("sku_name"),
                     *[money_text(row[c]).alias(c) for c in LINE_MONEY],
-                    datetime_text(row["create_time"]).alias("create_time")))
+                    datetime_text(row["create_time"]).alias("create_time"), *_carried(change_rows)))
 
 
 def last_insert_per_id(typed: DataFrame) -> DataFrame:
@@ -189,11 +198,11 @@ def _side(alias: str):
     return column
 
 
-def wide_rows(pairs: DataFrame) -> DataFrame:
+def wide_rows(pairs: DataFrame, *more: Column) -> DataFrame:
     """Merge a joined (h, l) pair into the 30-column wide order row.
 
     The line's create_time is kept; create_date and create_hour come from the
-    header's create_time.
+    header's create_time. ``more`` columns follow.
     """
     h = _side("h")
     l_ = _side("l")
@@ -207,12 +216,11 @@ def wide_rows(pairs: DataFrame) -> DataFrame:
         timestamp_day(h("create_time")).alias("create_date"),
         timestamp_hour(h("create_time")).alias("create_hour"),
         h("province_name"), h("province_area_code"), h("province_3166_2_code"), h("province_iso_code"),
-        h("user_age"), h("user_gender"))
+        h("user_age"), h("user_gender"), *more)
 
 
 def header_columns_for_wide(headers: DataFrame) -> DataFrame:
-    return headers.select("id", "province_id", "order_status", "user_id", *HEADER_MONEY,
-                          "expire_time", "refundable_time", "operate_time", "create_time")
+    return headers.select(*HEADER_FOR_WIDE)
 
 
 def order_wide_from(enriched: DataFrame, lines: DataFrame, seconds: int | None = JOIN_WINDOW_SECONDS) -> DataFrame:

@@ -22,13 +22,18 @@ LOG_COLUMNS = ["value", "mid", "uid", "ar", "ch", "vc", "has_page", "page_id", "
 
 
 def is_bad_json(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is not a JSON object.
+    """True when ``value`` is not one JSON object.
 
     The parser flags both malformed text and fields of an unexpected type;
     only flagged rows are checked a second time for being an object at all.
+    It stops after the first object, so what may follow is found by counting:
+    put into an array, a single value is its only element, and the first of
+    two when another is added.
     """
     flagged = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-    return F.when(flagged, F.json_object_keys(value).isNull()).otherwise(F.lit(False))
+    alone = ((F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
+             & (F.json_array_length(F.concat(F.lit("["), value, F.lit(",0]"))) == 2))
+    return F.when(flagged & F.json_object_keys(value).isNull(), True).otherwise(~F.coalesce(alone, F.lit(False)))
 
 
 def _variant_text(v: Column) -> Column:

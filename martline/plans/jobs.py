@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martline.operators import activity, cdc, dims, orders, pagelog
@@ -125,7 +125,7 @@ def read_dim_cells(spark: SparkSession, out: str, compacted: str | None = None)
         through = base.agg(F.max("batch")).first()[0]
         newer = writes.where(F.col("batch") > F.lit(through)) if through is not None else writes
         writes = base.unionByName(newer)
-    return dims.resolve_cells(writes.drop("batch"))
+    return dims.resolve_cells(dims.first_deliveries(writes))
 
 
 def read_cdc_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -197,21 +197,25 @@ ORDER_STATE_COLUMNS = ["id", "order_status", "user_id", "province_id", "total_am
 
 
 def write_order_state_batch(records: DataFrame, out: str, batch: int) -> None:
-    """File each order's last change of the batch, with its change order, into the order table."""
-    headers = orders.order_headers_typed(cdc.parse_cdc_rows(records, ("order_info",)))
-    latest = (headers.groupBy("id")
-              .agg(F.max_by(F.struct("es", "partition", "offset", "position", "type", "order_status", "user_id",
-                                     "province_id", "total_amount", "create_time", "operate_time"),
-                            cdc.change_order()).alias("r"))
-              .select("id", "r.*"))
+    """File each order's last change of the batch, and those that tie with it on ``es``, into the order table."""
+    headers = orders.order_headers_typed(cdc.parse_cdc_rows(records, ("order_info",), keep_envelope_key=True))
+    newest = F.rank().over(Window.partitionBy("id").orderBy(F.desc("es")))
+    latest = (headers.withColumn("_rank", newest).where("_rank = 1")
+              .select("id", "es", "partition", "offset", "position", "type", "order_status", "user_id",
+                      "province_id", "total_amount", "create_time", "operate_time", "env_key"))
     sinks.write_batch(latest, f"{out}/order_state", batch)
 
 
 def read_order_state(spark: SparkSession, out: str) -> DataFrame:
-    """Current orders: per id the last change in change order over all batches; a DELETE removes it."""
-    stored = read_stored(spark, f"{out}/order_state")
-    last = stored.groupBy("id").agg(F.max_by(F.struct(*[c for c in stored.columns if c not in ("id", "batch")]),
-                                             F.struct("es", "partition", "offset", "position")).alias("r"))
+    """Current orders: per id the last change in change order over all batches; a DELETE removes it.
+
+    An envelope delivered again in a later batch counts at its first position.
+    """
+    stored = read_stored(spark, f"{out}/order_state").drop("batch")
+    order = ["es", "partition", "offset", "position"]
+    row = F.struct(*order, *[c for c in stored.columns if c not in ("id", "env_key", *order)])
+    once = stored.groupBy("id", "env_key", "position").agg(F.min_by(row, cdc.change_order()).alias("r"))
+    last = once.groupBy("id").agg(F.max_by("r", F.struct(*[F.col("r")[c] for c in order])).alias("r"))
     return (last.where(F.col("r.type") != "DELETE")
             .select("id", "r.order_status", "r.user_id", "r.province_id", "r.total_amount", "r.create_time",
                     "r.operate_time", F.col("r.es").alias("last_es")))
@@ -226,16 +230,29 @@ def order_state_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
 # ------------------------------------------------------------------ wide orders
 
 
-WIDE_STORED = orders.WIDE_COLUMNS
+WIDE_ORDER = ["line_at", "header_at"]
+WIDE_STORED = orders.WIDE_COLUMNS + WIDE_ORDER
 
 
 def write_wide_batch(wide: DataFrame, out: str, batch: int) -> None:
     sinks.write_batch(wide, f"{out}/order_wide", batch, ["create_date"])
 
 
+def _wide_by(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
+    return sinks.read_latest(spark, f"{out}/order_wide", keys, WIDE_STORED, WIDE_ORDER)
+
+
 def read_wide(spark: SparkSession, out: str) -> DataFrame:
-    """Wide rows upserted by detail_id within their day: the latest batch wins."""
-    return sinks.read_latest(spark, f"{out}/order_wide", ["create_date", "detail_id"], WIDE_STORED)
+    """Wide rows upserted by detail_id within their day: the last inserted line and header win.
+
+    A day filter prunes to that day's folders.
+    """
+    return _wide_by(spark, out, ["create_date", "detail_id"]).select(*orders.WIDE_COLUMNS)
+
+
+def read_wide_lines(spark: SparkSession, out: str) -> DataFrame:
+    """One wide row per detail_id over all days, also where a header was inserted again under another day."""
+    return _wide_by(spark, out, ["detail_id"]).select(*orders.WIDE_COLUMNS)
 
 
 def read_wide_day(spark: SparkSession, out: str, day: str) -> DataFrame:
@@ -286,7 +303,9 @@ def compact_dau(spark: SparkSession, out: str, new_out: str) -> DataFrame:
 
 
 def compact_cells(spark: SparkSession, out: str, new_out: str) -> DataFrame:
-    """Write the last write of every cell, with its change order, to a new folder.
+    """Write the last write of every cell, and those that tie with it on ``es``, to a new folder.
+
+    Ties are kept so that an envelope delivered again later still counts at its first position.
 
     The folder's batch number is the last batch it covers, so readers add
     only later batches (``read_dim_cells(spark, out, compacted=new_out)``).
@@ -294,15 +313,13 @@ def compact_cells(spark: SparkSession, out: str, new_out: str) -> DataFrame:
     """
     writes = read_stored(spark, f"{out}/dims")
     through = writes.agg(F.max("batch")).first()[0]
-    last = (writes.where(F.col("batch") <= F.lit(through))
-            .groupBy("dim_table", "id", "column")
-            .agg(F.max_by(F.struct("value", "seq"), "seq").alias("w"))
-            .select("dim_table", "id", "column", "w.value", "w.seq"))
+    last = dims.latest_instant(dims.first_deliveries(writes.where(F.col("batch") <= F.lit(through))))
     sinks.write_batch(last, f"{new_out}/dims", through, ["dim_table"])
     return read_dim_cells(spark, out, compacted=new_out)
 
 
 def compact_wide(spark: SparkSession, out: str, new_out: str) -> DataFrame:
     """Write the resolved wide table (one row per day and line) to a new folder as batch 0."""
-    sinks.write_batch(read_wide(spark, out), f"{new_out}/order_wide", 0, ["create_date"])
+    resolved = _wide_by(spark, out, ["create_date", "detail_id"])
+    sinks.write_batch(resolved, f"{new_out}/order_wide", 0, ["create_date"])
     return read_wide(spark, new_out)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _MONEY = "decimal(16,2)"
+_AT = "struct<es:bigint,partition:int,offset:bigint,position:int>"
 SCHEMAS = {
     "log_rejects": "partition int, offset bigint, reason string, value string, batch bigint",
     "dau": "mid string, uid string, ar string, ch string, vc string, dt date, hr string, ts bigint, "
@@ -13,11 +14,12 @@ SCHEMAS = {
     "facts": "topic string, partition int, offset bigint, position int, pk bigint, row map<string,string>, "
              "env_key binary, batch bigint",
     "dims": "dim_table string, id bigint, column string, value string, "
-            "seq struct<src:int,es:bigint,partition:int,offset:bigint,position:int>, batch bigint",
+            "seq struct<src:int,es:bigint,partition:int,offset:bigint,position:int>, "
+            "env_key binary, batch bigint",
     "cdc_rejects": "partition int, offset bigint, position int, table string, reason string, batch bigint",
     "order_state": "id bigint, es bigint, partition int, offset bigint, position int, type string, "
                    f"order_status string, user_id bigint, province_id bigint, total_amount {_MONEY}, "
-                   "create_time timestamp, operate_time timestamp, batch bigint",
+                   "create_time timestamp, operate_time timestamp, env_key binary, batch bigint",
     "order_wide": f"detail_id bigint, order_id bigint, sku_id bigint, order_price {_MONEY}, sku_num bigint, "
                   f"sku_name string, create_time timestamp, split_total_amount {_MONEY}, "
                   f"split_activity_amount {_MONEY}, split_coupon_amount {_MONEY}, province_id bigint, "
@@ -26,7 +28,7 @@ SCHEMAS = {
                   f"feight_fee_reduce {_MONEY}, expire_time timestamp, refundable_time timestamp, "
                   "operate_time timestamp, create_date date, create_hour string, province_name string, "
                   "province_area_code string, province_3166_2_code string, province_iso_code string, "
-                  "user_age int, user_gender string, batch bigint",
+                  f"user_age int, user_gender string, line_at {_AT}, header_at {_AT}, batch bigint",
 }
 
 

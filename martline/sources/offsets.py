@@ -22,12 +22,12 @@ def replay_from_offsets(records: DataFrame, start: dict[int, int]) -> DataFrame:
 
     Partitions missing from ``start`` have no stored position, so a reader
     starts after their newest record and returns nothing from the archive.
-    The start table has one row per partition and is broadcast.
+    The positions are a filter of literals, which reaches the scan.
     """
-    spark = records.sparkSession
-    starts = spark.createDataFrame([(int(p), int(o)) for p, o in start.items()],
-                                   "partition int, start_offset bigint")
-    kept = records.join(F.broadcast(starts), "partition", "inner").where(F.col("offset") >= F.col("start_offset"))
+    wanted = F.lit(False)
+    for partition, offset in start.items():
+        wanted |= (F.col("partition") == int(partition)) & (F.col("offset") >= int(offset))
+    kept = records.where(wanted)
     return kept.select("topic", "partition", "offset", "record_time", "key", "value")
 
 

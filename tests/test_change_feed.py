@@ -114,3 +114,39 @@ def test_bucketed_lookup_carries_state_across_buckets(spark):
                              dims.PROVINCE_COLUMNS, bucket_ms=1_000).collect()}
     assert got == {1: ("Old", "100"), 2: ("Mid", "100"), 3: ("Mid", "100"), 4: ("New", None),
                    5: ("New", None), 6: (None, None), 7: ("Late", None), 8: (None, None), 9: (None, None)}
+
+
+def test_bare_numbers_keep_their_literal_text(spark):
+    text = ('{"data":[{"id":1,"price":39.870,"big": 12345678901234567890.10,"low":-1.50e2,"n":12345678901234567890123,'
+            '"note":": 1.50, \\"x\\": 2.50"}],"table":"t","type":"INSERT","pkNames":["id"],"es":5}')
+    row = cdc.parse_cdc_rows(feed(spark, [text])).first()
+    assert (row["pk"], row["es"]) == (1, 5)
+    assert row["row"] == {"id": "1", "price": "39.870", "big": "12345678901234567890.10", "low": "-1.50e2",
+                          "n": "12345678901234567890123", "note": ': 1.50, "x": 2.50'}
+
+
+def test_text_after_the_object_is_no_valid_record(spark):
+    good = '{"data":[{"id":"1"}],"table":"t","type":"INSERT","pkNames":["id"],"es":5}'
+    values = [f" {good} ", good + '{"b":2}', good + ',{"b":2}', good + "]", good + ",1]", good + "}", good + " x"]
+    assert [r["offset"] for r in cdc.parse_cdc_rows(feed(spark, values)).collect()] == [0]
+    assert {r["reason"] for r in cdc.cdc_rejects(feed(spark, values)).collect()} == {"bad_json"}
+
+
+def test_a_redelivery_in_a_later_batch_does_not_undo_a_change_of_the_same_instant(spark, scratch):
+    from martline.plans import jobs
+    first = envelope("user_info", "UPDATE", [{"id": "1", "gender": "F"}], es=5)
+    second = envelope("user_info", "UPDATE", [{"id": "1", "gender": "M"}], es=5)
+    paid = [envelope("order_info", "UPDATE", [{"id": "7", "order_status": s}], es=5) for s in ("1001", "1002")]
+    batches = [feed(spark, [first, second, *paid]), feed(spark, [first, paid[0]], start_offset=10)]
+
+    def gender(compacted=None):
+        cells = jobs.read_dim_cells(spark, scratch, compacted=compacted)
+        return [r["value"] for r in cells.where("column = 'gender'").collect()]
+
+    jobs.write_route_batch(batches[0], scratch, 0)
+    jobs.compact_cells(spark, scratch, f"{scratch}/compacted")
+    jobs.write_route_batch(batches[1], scratch, 1)
+    assert gender() == gender(f"{scratch}/compacted") == ["M"]
+    for i, batch in enumerate(batches):
+        jobs.write_order_state_batch(batch, scratch, i)
+    assert [(r["id"], r["order_status"]) for r in jobs.read_order_state(spark, scratch).collect()] == [(7, "1002")]

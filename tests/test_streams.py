@@ -1,14 +1,19 @@
 """Streams equal their batch jobs whatever the batch boundaries, stops and restarts."""
 
+import datetime
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from martline.plans import jobs
+from martline.schemas import STREAM_RECORD
 from martline.sources.tables import read_stream_table, read_table
 from martline.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.helpers import norm
+from tests.records import envelope
+from tests.test_orders import header, line
 
 SOURCE = data_dir("sf0.001")
 
@@ -133,3 +138,31 @@ def test_compacted_cells_plus_later_batches_equal_all_batches(spark, scratch):
     jobs.write_route_batch(records.where(F.col("offset") >= 80), out, 2)
     assert spark.read.parquet(os.path.join(out, "dims")).where(F.col("batch") == 2).count() > 0
     assert rows(jobs.read_dim_cells(spark, out, compacted=compacted)) == rows(jobs.read_dim_cells(spark, out))
+
+
+def test_orders_dated_ahead_or_inserted_again_leave_the_other_pairs_right(spark, scratch):
+    """Four batches: one dates an order hours ahead, and a header is inserted again with another amount."""
+    def at(minute):
+        return datetime.datetime(2025, 6, 2, 10, minute)
+
+    batches = [
+        (0, [("order_info", header(1, "2025-06-02 10:00:00"), 1), ("order_detail", line(11, 1, "2025-06-02 10:00:00"), 1)]),
+        (1, [("order_info", header(2, "2025-06-02 15:00:00"), 2), ("order_detail", line(12, 2, "2025-06-02 15:00:00"), 2)]),
+        (2, [("order_info", header(3, "2025-06-02 10:02:00"), 3),
+             ("order_info", header(1, "2025-06-02 10:00:00", total="20.00"), 4)]),
+        (3, [("order_detail", line(13, 3, "2025-06-02 10:03:00"), 5)])]
+    folder, offset = os.path.join(scratch, "src", "change_records.parquet"), 0
+    for minute, changes in batches:
+        found = []
+        for table, row, es in changes:
+            found.append(("ODS", 0, offset, at(minute), None, json.dumps(envelope(table, "INSERT", [row], es=es))))
+            offset += 1
+        spark.createDataFrame(found, STREAM_RECORD).coalesce(1).write.mode("append").parquet(folder)
+    out, dims_dir = os.path.join(scratch, "out"), os.path.join(scratch, "dims")
+    jobs.write_route_batch(spark.read.schema(STREAM_RECORD).parquet(folder), dims_dir, 0)
+    streams.start_order_wide_stream(
+        read_stream_table(spark, os.path.join(scratch, "src"), "change_records", max_files_per_trigger=1), out,
+        os.path.join(out, "_checkpoint"), dims_dir, trigger="available_now", state_partitions=2).awaitTermination()
+    got = {r["detail_id"]: str(r["total_amount"]) for r in jobs.read_wide_lines(spark, out).collect()}
+    assert got == {11: "20.00", 12: "10.00", 13: "10.00"}
+    assert jobs.read_wide_lines(spark, out).count() == 3
