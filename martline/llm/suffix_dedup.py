@@ -9,13 +9,18 @@ with the same anchor. Their bytes go to one shard for each anchor, where all the
 sorted by external induction (``induced_sort``); a window repeats if it shares at least its
 length with a neighbour in that order.
 
-A shard is as large as the different runs of one anchor. The queues of its sort go to disk beyond
-a limit; its bytes and their final order are held in memory.
+A passage that very many texts share in different surroundings gives its anchors as many runs.
+Their windows are then divided by how far they start before the anchor. All windows of such a
+class share more bytes than the anchor, which name smaller shards in its place: where the
+surroundings differ, most of these hold one run and can't repeat. This goes on until every shard
+is small enough, at the latest when each class is a single window. So a shard's size is bounded,
+however often a passage occurs. The queues of its sort go to disk beyond a limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -34,6 +39,10 @@ INVERSE = pow(FACTOR, -1, 1 << 64)
 BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bytes of runs that are sorted together, if an anchor has fewer.
 SHARD = 1 << 21
+#: Different runs of one anchor that are sorted in one shard; anchors with more are split.
+MOST = 1 << 13
+#: Into how many classes a run is split at a time.
+SPLIT = 5
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -108,28 +117,51 @@ def _row_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("row"), F.xxhash64("text").alias("tie")]
 
 
-def repeated_runs(docs: DataFrame, length: int, folder: str) -> DataFrame:
-    """row, tie, start and n: windows from ``start`` on, ``n`` in number, that also start elsewhere."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def narrower_runs(raw: np.ndarray, length: int, width: int, starts: np.ndarray, counts: np.ndarray, hasher: Hasher) -> tuple[np.ndarray, ...]:
+    """Split runs by how far each window starts before the anchor, in classes of ``width`` places.
+
+    All windows of a class share the bytes between the last start and the first end it allows.
+    The hash of those takes the anchor's place, so equal windows still meet. Returns the
+    number of the run, first start, number of windows, that hash, and a hash of all bytes covered.
+    """
+    sums, span = hasher.sums(raw), length - ANCHOR + 1
+    anchors = np.array([s + np.argmin(hasher.hashes(sums, slice(s, s + span), slice(s + ANCHOR, s + ANCHOR + span)))
+                        for s in starts], np.int64)
+    last = starts + counts - 1
+    least = (anchors - last) // width
+    classes = (anchors - starts) // width - least + 1
+    run = np.repeat(np.arange(len(starts)), classes)
+    near = width * (least[run] + np.arange(len(run)) - np.repeat(np.cumsum(classes) - classes, classes))
+    far = np.minimum(near + width, span) - 1
+    begin, end = np.maximum(starts[run], anchors[run] - far), np.minimum(last[run], anchors[run] - near) + 1
+    core = hasher.hashes(sums, anchors[run] - near, anchors[run] - far + length) + near.astype(np.uint64) * MIX
+    whole = hasher.hashes(sums, begin, end + length - 1) + (end - begin).astype(np.uint64) * MIX
+    return run, begin, end - begin, core.view(np.int64), whole.view(np.int64)
+
+
+def _texts_with_runs(texts: DataFrame, kinds: DataFrame) -> DataFrame:
+    """The texts that hold the first run of each kind, with those runs as a list."""
+    wanted = (kinds.select("first.row", "first.tie", F.struct("first.start", "first.n", "anchor", "times").alias("run"))
+              .groupBy("row", "tie").agg(F.collect_list("run").alias("runs")))
+    return texts.join(wanted, ["row", "tie"]).select("row", "tie", "text", "runs")
+
+
+def _split_runs(texts: DataFrame, kinds: DataFrame, length: int, width: int) -> DataFrame:
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = Hasher()
         for batch in batches:
-            parts = [anchored_runs(np.frombuffer(t.encode(), np.uint8), length, hasher) for t in batch["text"]]
-            sizes = [len(p[0]) for p in parts]
-            yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), sizes), "tie": np.repeat(batch["tie"].to_numpy(), sizes)} | {
-                name: np.concatenate([p[k] for p in parts]) for k, name in enumerate(("start", "n", "anchor", "digest"))})
+            for row, tie, text, runs in batch.itertuples(index=False):
+                starts, counts, times = (np.array([r[name] for r in runs], np.int64) for name in ("start", "n", "times"))
+                run, *found = narrower_runs(np.frombuffer(text.encode(), np.uint8), length, width, starts, counts, hasher)
+                yield pd.DataFrame({"row": row, "tie": tie} | dict(zip(("start", "n", "anchor", "digest"), found, strict=True))
+                                   | {"times": times[run]})
 
-    texts = docs.where(F.octet_length("text") >= length).select(*_row_key(), "text")
-    runs = texts.mapInPandas(cut, "row long, tie long, start int, n int, anchor long, digest long")
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    shared = materialize(runs.join(anchors, "anchor"), f"{folder}/shared")
+    return _texts_with_runs(texts, kinds).mapInPandas(
+        split, "row long, tie long, start int, n int, anchor long, digest long, times long")
 
-    kinds = shared.groupBy("anchor", "digest").agg(
-        F.count("*").alias("times"), F.min(F.struct("row", "tie", "start", "n")).alias("first"))
-    kinds = materialize(kinds, f"{folder}/kinds")
-    copies = shared.join(kinds.where("times > 1").select("anchor", "digest"), ["anchor", "digest"])
-    mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("rarest"))
-    unsure = kinds.join(mixed.where("kinds > 1 AND rarest = 1").select("anchor"), "anchor")
 
+def _sorted_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """Windows of runs that occur once which also start in another run of the same anchor."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
@@ -138,11 +170,6 @@ def repeated_runs(docs: DataFrame, length: int, folder: str) -> DataFrame:
                 rows += [(row, tie, r["start"], r["anchor"], r["times"], raw[r["start"]:r["start"] + r["n"] + length - 1]) for r in runs]
             yield pd.DataFrame(rows, columns=["row", "tie", "start", "anchor", "times", "bytes"])
 
-    wanted = (unsure.select("first.row", "first.tie", F.struct("first.start", "first.n", "anchor", "times").alias("run"))
-              .groupBy("row", "tie").agg(F.collect_list("run").alias("runs")))
-    pieces = texts.join(wanted, ["row", "tie"]).select("row", "tie", "text", "runs")
-    pieces = pieces.mapInPandas(read, "row long, tie long, start int, anchor long, times long, bytes binary").dropDuplicates(["row", "tie", "start"])
-
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def matches(held: pd.DataFrame) -> pd.DataFrame:
             found = repeated_windows(held["bytes"].tolist(), length)
@@ -163,9 +190,45 @@ def repeated_runs(docs: DataFrame, length: int, folder: str) -> DataFrame:
         if held is not None and len(held):
             yield matches(held)
 
-    sorted_runs = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
-        sort, "row long, tie long, start int, n int")
-    return copies.select("row", "tie", "start", "n").unionByName(sorted_runs)
+    pieces = _texts_with_runs(texts, kinds).mapInPandas(
+        read, "row long, tie long, start int, anchor long, times long, bytes binary").dropDuplicates(["row", "tie", "start", "anchor"])
+    return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(sort, "row long, tie long, start int, n int")
+
+
+def repeated_runs(docs: DataFrame, length: int, folder: str, most: int = MOST) -> DataFrame:
+    """row, tie, start and n: windows from ``start`` on, ``n`` in number, that also start elsewhere.
+
+    Anchors with more than ``most`` different runs are split until none has.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hasher = Hasher()
+        for batch in batches:
+            parts = [anchored_runs(np.frombuffer(t.encode(), np.uint8), length, hasher) for t in batch["text"]]
+            sizes = [len(p[0]) for p in parts]
+            yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), sizes), "tie": np.repeat(batch["tie"].to_numpy(), sizes)} | {
+                name: np.concatenate([p[k] for p in parts]) for k, name in enumerate(("start", "n", "anchor", "digest"))})
+
+    texts = docs.where(F.octet_length("text") >= length).select(*_row_key(), "text")
+    runs = texts.mapInPandas(cut, "row long, tie long, start int, n int, anchor long, digest long").withColumn("times", F.lit(1).cast("long"))
+    found, width, step = [], length - ANCHOR + 1, 0
+    while True:
+        anchors = runs.groupBy("anchor").agg(F.count("*").alias("rows")).where("rows > 1").select("anchor")
+        shared = materialize(runs.join(anchors, "anchor"), f"{folder}/shared-{step}")
+        kinds = shared.groupBy("anchor", "digest").agg(
+            F.sum("times").alias("times"), F.min(F.struct("row", "tie", "start", "n")).alias("first"))
+        kinds = materialize(kinds, f"{folder}/kinds-{step}")
+        copies = shared.where("times = 1").join(kinds.where("times > 1").select("anchor", "digest"), ["anchor", "digest"])
+        found.append(copies.select("row", "tie", "start", "n"))
+
+        mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("times").alias("rarest"))
+        mixed = materialize(mixed.where("kinds > 1 AND rarest = 1"), f"{folder}/mixed-{step}")
+        fits = F.lit(width == 1) | (F.col("kinds") <= most)
+        found.append(_sorted_matches(texts, kinds.join(mixed.where(fits), "anchor"), length))
+        hot = mixed.where(~fits)
+        if hot.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        width, step = -(-width // SPLIT), step + 1
+        runs = _split_runs(texts, kinds.join(hot, "anchor"), length, width)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:

@@ -118,6 +118,21 @@ def test_packed_and_written_tokens_cover_every_row(spark, docs):
     assert all(r["decoded_sha256"] == want[r["doc_id"]] for r in trip)
 
 
+@pytest.mark.parametrize("most", [2, 1 << 14])
+def test_a_passage_in_many_surroundings_is_found_whole_when_its_anchors_are_split(spark, most):
+    tails = [prose(12) for _ in range(3)]
+    texts = [prose(i % 7) + PASSAGE + tails[i % 3] + prose(i % 11) for i in range(30)] + ["ab" * 150, PASSAGE, PASSAGE]
+    length = 200
+    places = collections.defaultdict(set)
+    for doc, text in enumerate(texts):
+        for at in range(len(text) - length + 1):
+            places[text[at:at + length]].add((doc, at))
+    want = set().union(*(found for found in places.values() if len(found) > 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    runs = suffix_dedup.repeated_runs(docs, length, run_dir(spark, "repeats"), most).collect()
+    assert {(r["row"], r["start"] + k) for r in runs for k in range(r["n"])} == want
+
+
 def test_archives_hold_each_payload_once(spark):
     pages = spark.createDataFrame([(1, "http://a", "same"), (5, "http://b c\n", "same"), (3, None, "ünique"), (4, "u", None),
                                    (None, "v", "same")], "page_id long, url string, html string")
