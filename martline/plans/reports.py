@@ -134,12 +134,15 @@ def fact_topic_counts(spark: SparkSession, base: str) -> DataFrame:
     return cdc.fact_topic_counts(W.change_rows(spark, base, cdc.FACT_TABLES))
 
 
-def dim_user_current(spark: SparkSession, base: str, apply_deletes: bool = False) -> DataFrame:
-    return W.users_current(spark, base, apply_deletes)
+def dim_user_current(spark: SparkSession, base: str, apply_deletes: bool = False,
+                     as_of_ms: int | None = None) -> DataFrame:
+    """Every user as of now, or after the changes up to ``as_of_ms`` (epoch milliseconds)."""
+    return W.users_current(spark, base, apply_deletes, as_of_ms)
 
 
-def dim_province_current(spark: SparkSession, base: str) -> DataFrame:
-    return W.provinces_current(spark, base)
+def dim_province_current(spark: SparkSession, base: str, as_of_ms: int | None = None) -> DataFrame:
+    """Every province as of now, or after the changes up to ``as_of_ms`` (epoch milliseconds)."""
+    return W.provinces_current(spark, base, as_of_ms)
 
 
 def dim_cells(spark: SparkSession, base: str) -> DataFrame:

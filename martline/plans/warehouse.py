@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.time import check_day, timestamp_day
@@ -56,11 +56,15 @@ def wide_orders(spark: SparkSession, base: str, day: str | None = None) -> DataF
                       read_table(spark, base, "base_province"), rows)
 
 
-def users_current(spark: SparkSession, base: str, apply_deletes: bool = False) -> DataFrame:
+def _until(as_of_ms: int | None) -> Column | None:
+    return None if as_of_ms is None else F.lit(as_of_ms)
+
+
+def users_current(spark: SparkSession, base: str, apply_deletes: bool = False, as_of_ms: int | None = None) -> DataFrame:
     return dim_user_current(read_table(spark, base, "user_info"), change_rows(spark, base, ("user_info",)),
-                            apply_deletes=apply_deletes)
+                            apply_deletes, _until(as_of_ms))
 
 
-def provinces_current(spark: SparkSession, base: str) -> DataFrame:
+def provinces_current(spark: SparkSession, base: str, as_of_ms: int | None = None) -> DataFrame:
     return dim_province_current(read_table(spark, base, "base_province"),
-                                change_rows(spark, base, ("base_province",)))
+                                change_rows(spark, base, ("base_province",)), as_of_ms=_until(as_of_ms))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.keys import spread_key
 from martline.operators import cdc, dims
+from martline.plans import reports
 from martline.schemas import BASE_PROVINCE, USER_INFO
 from tests.records import envelope, records
 
@@ -74,6 +75,15 @@ def test_dimension_as_of_a_time(spark):
     assert got == {1: "Old", 2: "New", 3: "New"}
 
 
+def test_province_report_as_of_a_time(spark, scratch):
+    spark.createDataFrame([(1, "Old", "1", "100", "I-1", "P-1")], BASE_PROVINCE).write.parquet(f"{scratch}/base_province.parquet")
+    feed(spark, [envelope("base_province", "UPDATE", [{"id": "1", "name": "New"}], es=100),
+                 envelope("base_province", "UPDATE", [{"id": "1", "name": "Newest"}], es=200)]
+         ).write.parquet(f"{scratch}/change_records.parquet")
+    names = [reports.dim_province_current(spark, scratch, at).first()["name"] for at in (99, 100, 199, None)]
+    assert names == ["Old", "New", "New", "Newest"]
+
+
 def test_spread_keys(spark):
     got = spark.createDataFrame([(105,), (12345678901,)], "id long").select(spread_key(F.col("id")).alias("k"))
     assert [r["k"] for r in got.collect()] == ["5010000000", "10987654321"]
