@@ -3,8 +3,9 @@
 Three patterns find assigned passwords, access keys and long hexadecimal strings. Any other
 long string of letters and digits is put to a battery of tests that ask whether it could be
 drawn at random from the alphabet of its encoding: the chi-squared statistic of its
-characters, the number of runs above and below the alphabet's middle, and the correlation of
-each character with the next. Ordinary names, paths and words fail them.
+characters, the share of letters that are common in words, the number of runs above and below
+the alphabet's middle, and the correlation of each character with the next. Ordinary names,
+paths and words fail them.
 
 Whether a failure counts depends on all strings of similar length in the corpus: the
 false-discovery rate among rejected strings is held at ``RATE`` for each length class, so at
@@ -29,13 +30,16 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{24,}"
-#: Encodings from the narrowest alphabet on, each as the characters in order of value.
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}"
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Encodings from the narrowest alphabet on, each as the characters in order of value. A random string that happens to
+#: fit a narrower alphabet is random in that one too.
 ALPHABETS = (
-    "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
+    DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, LOWER + "234567", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
+    UPPER + LOWER, UPPER + LOWER + DIGITS, UPPER + LOWER + DIGITS + "+/", UPPER + LOWER + DIGITS + "-_",
 )
+#: Letters that make up about two thirds of English, French, German and Spanish words.
+COMMON = "aeinorstAEINORST"
 RATE = 0.05
 #: Lower ends of the length classes.
 CLASSES = (24, 32, 48, 96)
@@ -79,19 +83,21 @@ def _tail(z: Column) -> Column:
 def randomness(word: Column) -> Column:
     """The battery's p-value for ``word`` being random in its encoding; near 0 for ordinary text.
 
-    It is three times the least of the tests' values, so that it holds for the three together.
+    It is four times the least of the tests' values, so that it holds for the four together.
     """
-    alphabet = F.coalesce(*(F.when(F.translate(word, a, "") == "", F.lit(a)) for a in ALPHABETS),
-                          F.lit(ALPHABETS[-1] + "+/"))
-    size = F.length(alphabet)
-
     def total(xs: Column) -> Column:
         return F.aggregate(xs, F.lit(0.0), lambda s, x: s + x)
 
-    def battery(values: Column) -> Column:
+    def common(text: Column) -> Column:
+        return (F.length(text) - F.length(F.translate(text, COMMON, ""))).cast("double")
+
+    def battery(values: Column, word: Column, alphabet: Column) -> Column:
+        size = F.length(alphabet)
         n, k = F.size(values).cast("double"), size.cast("double")
         squares = total(F.transform(F.array_distinct(values), lambda v: F.pow(F.size(F.filter(values, lambda x: x == v)), F.lit(2.0))))
         uniform = (k / n * squares - n - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
+        share = common(alphabet) / k
+        wordlike = (common(word) - 0.5 - n * share) / F.sqrt(n * share * (1 - share))
         high = F.transform(values, lambda v: (v * 2 > size).cast("double"))
         above = total(high)
         expected = 1 + 2 * above * (n - above) / n
@@ -102,13 +108,19 @@ def randomness(word: Column) -> Column:
         variance = total(F.transform(values, lambda v: F.pow(v - mean, F.lit(2.0))))
         serial = F.abs(total(F.transform(values, lambda v, i: F.coalesce((F.get(values, i - 1) - mean) * (v - mean), F.lit(0.0))))
                        / F.greatest(variance, F.lit(0.01))) * F.sqrt(n)
-        return F.least(F.lit(1.0), 3 * F.least(_tail(uniform), 2 * _tail(runs), 2 * _tail(serial)))
+        return F.least(F.lit(1.0), 4 * F.least(_tail(uniform), _tail(wordlike), 2 * _tail(runs), 2 * _tail(serial)))
+
+    def tested(word: Column) -> Column:
+        alphabet = F.coalesce(*(F.when(F.translate(word, a, "") == "", F.lit(a)) for a in ALPHABETS),
+                              F.lit(ALPHABETS[-1] + "+/"))
+        return let(alphabet, lambda a: let(
+            F.transform(F.filter(F.split(word, ""), lambda c: c != ""), lambda c: F.instr(a, c)), lambda v: battery(v, word, a)))
 
-    return let(F.transform(F.filter(F.split(word, ""), lambda c: c != ""), lambda c: F.instr(alphabet, c)), battery)
+    return let(word, tested)
 
 
 def candidates(text: Column, base: Column) -> Column:
-    """Other long strings with a digit, clear of the spans in ``base``: start, end, p-value, length class."""
+    """Other long strings, clear of the spans in ``base``: start, end, p-value, length class."""
     clear = F.filter(_matches(text, CANDIDATE), lambda m: ~F.exists(
         base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
     tested = F.transform(clear, lambda m: F.struct(

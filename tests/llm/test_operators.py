@@ -5,6 +5,7 @@ import collections
 import hashlib
 import os
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,20 @@ def test_secrets_by_form_and_by_randomness(docs):
     assert masked[0] is None and masked[3] == TEXTS[3]
 
 
+def test_random_keys_of_every_alphabet_are_found_among_ordinary_names(spark):
+    lower, upper, digits = string.ascii_lowercase, string.ascii_uppercase, string.digits
+    alphabets = [lower, upper, lower + upper, lower + digits, upper + digits, lower + "234567", upper + "234567",
+                 lower + upper + digits, lower + upper + digits + "+/"]
+    draw = random.Random(5)  # the keys and names are made up for the test
+    keys = [(k, n, "".join(draw.choices(a, k=n))) for k, a in enumerate(alphabets) for n in (24, 64) for _ in range(20)]
+    names = [(-1, 0, "-".join(draw.choices(WORDS, k=draw.randint(8, 16)))) for _ in range(800)]
+    rows = [(i, f"see {word} there") for i, (*_, word) in enumerate(keys + names)]
+    found = {r["doc_id"]: r["spans"] for r in secrets.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    missed = collections.Counter((k, n) for i, (k, n, word) in enumerate(keys) if found[i] != f"random:4:{4 + len(word)}")
+    assert max(missed.values(), default=0) <= 4, missed
+    assert sum(found[i] != "" for i in range(len(keys), len(rows))) < 8
+
+
 def test_fingerprints_follow_the_text(docs):
     rows = fingerprints.compare_versions(docs, parts=3).collect()
     assert len(rows) == len(ROWS)
