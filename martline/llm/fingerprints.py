@@ -1,10 +1,12 @@
 """Document fingerprints that reveal how much two versions differ: invertible Bloom lookup tables.
 
-A text is cut into paragraphs by its own content: a clause whose hash ends in enough zero bits
-ends a paragraph, and longer texts ask for more zeros, so most have five to ten. An edit changes
-the paragraphs it touches and no others. Each paragraph's digest is added to three cells of a
-small table. Subtracting two tables cancels all common digests, and peeling the cells that hold
-a single one recovers the rest. If that gets stuck, larger tables are built and tried.
+A text is cut into short paragraphs by its own content, at the ends of clauses, so their size
+doesn't depend on the text's length. An edit changes the paragraphs it touches and no others.
+Each paragraph's digest is added to three cells of a small table. Subtracting two tables cancels
+all common digests, and peeling the cells that hold a single one recovers the rest. If that gets
+stuck, the digests are divided between two such tables, and so on for each that is still stuck:
+the number of cells grows with the difference. A few digests, picked by their bits, tell about
+how large it is, so that tables which are sure to get stuck aren't built.
 
 Everything is done by column expressions, in the row of the document.
 """
@@ -18,13 +20,11 @@ from martline.llm.columns import let
 
 #: White space after a punctuation mark, line breaks, and between words some spaces that their letters pick.
 CLAUSE_END = r"(?<=\p{P})\s+|\n+|(?<=[dnrst])\x20(?=[a-e])"
-#: A third of the cells: of the table in the fingerprint, and of those tried on failure.
-WIDTH, WIDER = 8, 20
-#: Tables among which the digests are divided on a second failure.
-DIVIDED = 4
+#: A third of a table's cells.
+WIDTH = 8
+#: Digests in a table that it mostly gives back, and how often digests are divided at most.
+FILL, DEPTH = 10, 21
 ROUNDS = 10
-#: From twice as many clauses on, every other one ends a paragraph on average, and so on.
-FINEST = 8
 
 
 def _check(key: Column) -> Column:
@@ -40,29 +40,8 @@ def _places(key: Column, width: int) -> Column:
 
 
 def digests(text: Column) -> Column:
-    """level, and the distinct paragraph digests at this level (``fine``) and the next (``coarse``)."""
-    clauses = F.array_remove(F.split(F.coalesce(text, F.lit("")), CLAUSE_END, -1), "")
-
-    def cut(found: Column) -> Column:
-        size = F.size(found)
-        level = F.greatest(F.lit(0), F.floor(F.log2(F.greatest(size, F.lit(1)) / FINEST))).cast("int")
-        marks = F.transform(found, lambda h, i: F.struct(i.alias("i"), h.alias("h")))
-
-        def ends(at: Column, bits: Column) -> Column:
-            mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-            return F.filter(at, lambda m: (m["h"].bitwiseAND(mask) == 0) | (m["i"] == size - 1))
-
-        def paragraphs(at: Column) -> Column:
-            def digest(m: Column, k: Column) -> Column:
-                start = F.coalesce(F.get(at, k - 1)["i"] + 1, F.lit(0))
-                return F.xxhash64(F.slice(found, start + 1, m["i"] - start + 1))
-
-            return F.array_distinct(F.transform(at, digest))
-
-        return let(ends(marks, level), lambda fine: F.struct(
-            level.alias("level"), paragraphs(fine).alias("fine"), let(ends(fine, level + 1), paragraphs).alias("coarse")))
-
-    return let(F.transform(clauses, lambda c: F.xxhash64(c)), cut)
+    """The distinct digests of the text's paragraphs."""
+    return F.array_distinct(F.transform(F.array_remove(F.split(F.coalesce(text, F.lit("")), CLAUSE_END, -1), ""), lambda c: F.xxhash64(c)))
 
 
 def _changed(cell: Column, entries: Column, bit: Column) -> Column:
@@ -105,38 +84,58 @@ def recovered(a: Column, b: Column, width: int) -> Column:
         peel, lambda s: F.when(F.forall(s["t"], lambda x: (x["n"] == 0) & (x["k"] == 0)), s["found"]))
 
 
-def _divided(a: Column, b: Column) -> Column:
-    """As ``recovered``, with each of several large tables for a share of the digests."""
-    def share(keys: Column, part: Column) -> Column:
-        return F.filter(keys, lambda k: F.pmod(F.shiftright(k, 8), F.lit(DIVIDED)) == part)
+def apart(a: Column, b: Column) -> Column:
+    """How many digests only one of two sets has, from as many tables as their difference needs."""
+    def pair(x: Column, y: Column) -> Column:
+        return F.struct(x.alias("x"), y.alias("y"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(DIVIDED - 1)), F.lit(0),
-                       lambda total, part: total + recovered(share(a, part), share(b, part), WIDER))
+    def divided(pairs: Column, depth: Column) -> Column:
+        def half(keys: Column, part: Column) -> Column:
+            return F.filter(keys, lambda k: F.call_function("shiftright", k, 42 + depth).bitwiseAND(1) == part)
 
+        return F.flatten(F.transform(pairs, lambda p: F.transform(
+            F.array(F.lit(0), F.lit(1)), lambda part: pair(half(p["x"], part), half(p["y"], part)))))
 
-def likeness(a: Column, b: Column) -> Column:
-    """The share of paragraphs that two texts' digests have in common, from 0 to 1.
+    def first_depth() -> Column:
+        """How often to divide before the first tables are built, by the difference among a few digests."""
+        bits = F.least(F.lit(16), F.greatest(F.lit(0), F.floor(F.log2((F.size(a) + F.size(b)) / 16)))).cast("int")
 
-    Texts are compared at a level both have; if one is several times as long, there may
-    be none, and the likeness is 0. Two texts without clauses are alike.
-    """
-    def share(x: Column, y: Column) -> Column:
-        both = F.size(x) + F.size(y)
-        exact = F.size(F.array_except(x, y)) + F.size(F.array_except(y, x))
-        apart = F.coalesce(recovered(x, y, WIDTH), recovered(x, y, WIDER), _divided(x, y), exact)
-        return F.when(both == 0, 1.0).when(x == y, 1.0).otherwise(1 - apart / both)
+        def few(mask: Column) -> Column:
+            return pair(*(F.filter(keys, lambda k: F.shiftright(k, 4).bitwiseAND(mask) == 0) for keys in (a, b)))
 
-    pair = (F.when(a["level"] == b["level"], F.struct(a["fine"].alias("x"), b["fine"].alias("y")))
-            .when(a["level"] == b["level"] + 1, F.struct(a["fine"].alias("x"), b["coarse"].alias("y")))
-            .when(a["level"] + 1 == b["level"], F.struct(a["coarse"].alias("x"), b["fine"].alias("y"))))
-    return F.coalesce(let(pair, lambda p: share(p["x"], p["y"])), F.lit(0.0))
+        return let(F.call_function("shiftleft", F.lit(1).cast("long"), bits), lambda share: let(few(share - 1), lambda p: F.least(
+            F.lit(DEPTH), F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.lit(1), share * F.coalesce(
+                recovered(p["x"], p["y"], WIDTH), F.size(p["x"]) + F.size(p["y"]))) / FILL))))))
+
+    def peeled(pairs: Column, found: Column) -> Column:
+        tried = F.transform(pairs, lambda p: F.struct(p.alias("pair"), recovered(p["x"], p["y"], WIDTH).alias("n")))
+        return let(tried, lambda t: F.struct(
+            F.transform(F.filter(t, lambda p: p["n"].isNull()), lambda p: p["pair"]).alias("stuck"),
+            F.aggregate(t, found, lambda n, p: n + F.coalesce(p["n"], F.lit(0))).alias("found")))
+
+    def exact(n: Column, p: Column) -> Column:
+        return n + F.size(F.array_except(p["x"], p["y"])) + F.size(F.array_except(p["y"], p["x"]))
+
+    def step(s: Column, depth: Column, first: Column) -> Column:
+        pairs = F.when(depth == 0, s["stuck"]).otherwise(divided(s["stuck"], depth))
+        return (F.when(F.size(s["stuck"]) == 0, s).when(depth < first, F.struct(pairs.alias("stuck"), s["found"].alias("found")))
+                .otherwise(peeled(pairs, s["found"])))
+
+    return let(first_depth(), lambda first: F.aggregate(
+        F.sequence(F.lit(0), F.lit(DEPTH)), F.struct(F.array(pair(a, b)).alias("stuck"), F.lit(0).alias("found")),
+        lambda s, depth: step(s, depth, first), lambda s: F.aggregate(s["stuck"], s["found"], exact)))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """The share of paragraphs that two texts' digests have in common, from 0 to 1. Two texts without any are alike."""
+    return F.when(a == b, 1.0).otherwise(1 - apart(a, b) / (F.size(a) + F.size(b)))
 
 
 def fingerprint(found: Column) -> Column:
-    """The table of a text's digests as hexadecimal text, after its level."""
-    cells = F.transform(table(found["fine"], WIDTH), lambda x: F.concat(
-        F.lpad(F.hex(x["n"]), 2, "0"), F.lpad(F.hex(x["k"]), 16, "0"), F.lpad(F.hex(x["c"]), 8, "0")))
-    return F.lower(F.concat(found["level"].cast("string"), F.lit("-"), F.array_join(cells, "")))
+    """The table of all of a text's digests, as hexadecimal text."""
+    cells = F.transform(table(found, WIDTH), lambda x: F.concat(
+        F.lpad(F.hex(x["n"]), 8, "0"), F.lpad(F.hex(x["k"]), 16, "0"), F.lpad(F.hex(x["c"]), 8, "0")))
+    return F.lower(F.array_join(cells, ""))
 
 
 def with_next(docs: DataFrame, columns: list[str], parts: int) -> DataFrame:

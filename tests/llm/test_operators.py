@@ -114,6 +114,20 @@ def test_fingerprints_follow_the_text(docs):
     assert by_id[3]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
 
 
+def test_scattered_edits_leave_long_texts_alike(spark):
+    draw, rows = random.Random(6), []
+    for n in (200, 2000, 8000):
+        words = prose(n).split(" ")
+        edited = ["changed" if draw.random() < 0.01 else w for w in words]
+        rows.append((" ".join(words), " ".join(edited), prose(n)))
+    a, b, c = (fingerprints.digests(F.col(name)) for name in "abc")
+    table = spark.createDataFrame(rows, "a string, b string, c string").select(a.alias("a"), b.alias("b"), c.alias("c"))
+    for r in table.select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near"),
+                          fingerprints.likeness(F.col("a"), F.col("c")).alias("far")).collect():
+        assert r["near"] > 0.85 and r["far"] < 0.2
+        assert r["near"] == pytest.approx(1 - len(set(r["a"]) ^ set(r["b"])) / (len(r["a"]) + len(r["b"])))
+
+
 def test_rules_keep_ordinary_texts(docs):
     found = {r["doc_id"]: r for r in quality_rules.judge(docs).collect()}
     assert found[2]["kept"] and found[8]["kept"] and not found[0]["kept"] and not found[1]["kept"]
