@@ -231,6 +231,11 @@ def repeated_runs(docs: DataFrame, length: int, folder: str, most: int = MOST) -
         runs = _split_runs(texts, kinds.join(hot, "anchor"), length, width)
 
 
+def runs_by_text(found: DataFrame) -> DataFrame:
+    """row, tie and the list of runs; equal rows share a key and each bring all their runs, which are listed once."""
+    return found.groupBy("row", "tie").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+
+
 def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` added for each row.
 
@@ -240,8 +245,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     places alike. Columns of ``docs`` named like the added ones are replaced.
     """
     folder = run_dir(docs.sparkSession, "repeats")
-    found = repeated_runs(docs, length, folder)
-    found = found.groupBy("row", "tie").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    found = runs_by_text(repeated_runs(docs, length, folder))
     found = found.select(F.col("row").alias("_row"), F.col("tie").alias("_tie"), F.col("runs").alias("_runs"))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")

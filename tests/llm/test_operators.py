@@ -162,6 +162,13 @@ def test_a_passage_in_many_surroundings_is_found_whole_when_its_anchors_are_spli
     assert {(r["row"], r["start"] + k) for r in runs for k in range(r["n"])} == want
 
 
+def test_equal_rows_list_their_runs_once(spark):
+    docs = spark.createDataFrame([(None, PASSAGE)] * 20 + [(1, PASSAGE)] * 20, "doc_id long, text string").repartition(4)
+    runs = suffix_dedup.repeated_runs(docs, 200, run_dir(spark, "repeats")).cache()
+    lists = suffix_dedup.runs_by_text(runs).collect()
+    assert len(lists) == 2 and sum(len(r["runs"]) for r in lists) == runs.distinct().count() < runs.count()
+
+
 def test_archives_hold_each_payload_once(spark):
     pages = spark.createDataFrame([(1, "http://a", "same"), (5, "http://b c\n", "same"), (3, None, "ünique"), (4, "u", None),
                                    (None, "v", "same")], "page_id long, url string, html string")
