@@ -99,14 +99,15 @@ def held_out(doc_id: Column, folds: int = 3, fold: int = 1) -> Column:
 def learn_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 2000, max_chars: int = 200_000) -> Model:
     """Fit on at most ``max_rows`` labelled documents outside the held-out fold.
 
-    The sample is the rows of smallest text hash, so it doesn't depend on the row order or on
-    the partitions. Texts over ``max_chars`` characters are scored but not learned from, which
+    The sample is the texts of smallest hash, each from its row of smallest doc_id, so it doesn't
+    depend on the row order or on the partitions, and copies don't crowd out other texts. Texts over ``max_chars`` characters are scored but not learned from, which
     bounds what the driver holds. Rows without a label or with a null text are left out.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     short = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")) & (F.length("text") <= max_chars))
     chosen = (short.select("doc_id", F.xxhash64("text").alias("tie")).join(known, "doc_id")
-              .orderBy("tie", "doc_id").limit(max_rows).distinct())
+              .groupBy("tie").agg(F.min(F.struct("doc_id", "quality")).alias("first")).orderBy("tie").limit(max_rows)
+              .select("tie", "first.*"))
     # Only the texts chosen are moved: the other side has at most ``max_rows`` small rows.
     rows = (short.withColumn("tie", F.xxhash64("text")).join(F.broadcast(chosen), ["doc_id", "tie"])
             .dropDuplicates(["doc_id", "tie"]).orderBy("tie", "doc_id").select("text", "quality").toPandas())

@@ -169,6 +169,15 @@ def test_equal_rows_list_their_runs_once(spark):
     assert len(lists) == 2 and sum(len(r["runs"]) for r in lists) == runs.distinct().count() < runs.count()
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark, monkeypatch):
+    texts = [prose(20) for _ in range(6)]
+    docs = spark.createDataFrame([(i, texts[i % 6]) for i in range(180)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    monkeypatch.setattr(classifier, "fit", lambda texts, labels: texts)
+    found = classifier.learn_quality(docs, labels, max_rows=5)
+    assert len(found) == len(set(found)) == 5
+
+
 def test_archives_hold_each_payload_once(spark):
     pages = spark.createDataFrame([(1, "http://a", "same"), (5, "http://b c\n", "same"), (3, None, "ünique"), (4, "u", None),
                                    (None, "v", "same")], "page_id long, url string, html string")
