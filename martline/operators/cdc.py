@@ -92,12 +92,14 @@ def change_rows_per_record(records: DataFrame, tables: Iterable[str] | None = No
     """Change rows of each record on its own, without merging copies or redeliveries.
 
     Stateless, so it runs on a stream ahead of a stream-stream join; readers
-    of its output resolve repeated rows by key. ``record_time`` is kept.
+    of its output resolve repeated rows by key. ``record_time`` and the digest
+    of the envelope, ``env_key``, are kept.
     """
     decoded = decode_records(records, ["record_time"])
     if tables is not None:
         decoded = decoded.where(F.col("table").isin(*tables))
-    return exploded_rows(decoded, ["record_time"]).where(F.col("pk").isNotNull()).select(*CHANGE_ROW_COLUMNS, "record_time")
+    return exploded_rows(decoded, ["record_time"]).where(F.col("pk").isNotNull()).select(
+        *CHANGE_ROW_COLUMNS, "record_time", "env_key")
 
 
 def exploded_rows(envelopes: DataFrame, carry: Iterable[str] = ()) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.keys import content_key, integer_text, with_parsed
 from martline.functions.time import utc_day, utc_hour
-from martline.schemas import PAGE_LOG_JSON
+from martline.schemas import PAGE_LOG_JSON, PRODUCT_LOG_JSON
 
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -47,12 +47,16 @@ def _variant_epoch_ms(v: Column) -> Column:
             .when((kind == "STRING") & text.rlike("^[0-9]+$"), text.try_cast("bigint")))
 
 
-def decode_logs(records: DataFrame) -> DataFrame:
-    """Decode every stream record; adds the log columns and ``reason`` (null when valid)."""
+def decode_logs(records: DataFrame, with_events: bool = False) -> DataFrame:
+    """Decode every stream record; adds the log columns and ``reason`` (null when valid).
+
+    ``with_events`` adds the log's lists ``displays`` and ``actions``, null where absent.
+    """
+    schema = PRODUCT_LOG_JSON if with_events else PAGE_LOG_JSON
     j = F.col("_log")
     mid = _variant_text(j["common"]["mid"])
     ts = _variant_epoch_ms(j["ts"])
-    parsed = with_parsed(records, F.from_json("value", PAGE_LOG_JSON,
+    parsed = with_parsed(records, F.from_json("value", schema,
                                               {"columnNameOfCorruptRecord": "_corrupt_record"}), "_log")
     decoded = (parsed
                .withColumn("mid", mid)
@@ -76,6 +80,7 @@ def decode_logs(records: DataFrame) -> DataFrame:
             .withColumn("during_time", integer_text(page["during_time"]))
             .withColumn("dt", utc_day(F.col("ts")))
             .withColumn("hr", utc_hour(F.col("ts")))
+            .withColumns({c: j[c] for c in ("displays", "actions") if with_events})
             .drop("_log"))
 
 

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martline.operators import activity, cdc, dims, orders, pagelog
+from martline.functions.time import timestamp_day
+from martline.operators import activity, cdc, dims, orders, pagelog, payments, products
 from martline.operators.pagelog import is_session_entry, valid_logs
 from martline.plans import sinks
 from martline.plans import warehouse as W
@@ -288,6 +289,51 @@ def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
     return read_wide(spark, out)
 
 
+# ------------------------------------------------------------------ payments and products
+
+
+def payment_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) -> DataFrame:
+    """Join payments to the lines they pay for, and file each payment under its day."""
+    rows = W.change_rows(spark, base, (*W.ORDER_TABLES, "payment_info")).persist()
+    try:
+        headers = W.insert_headers(rows).select("id", "user_id", "province_id", "create_time")
+        enriched = orders.enrich_province_as_of(
+            orders.enrich_user_as_of(headers, read_table(spark, base, "user_info"), rows),
+            read_table(spark, base, "base_province"), rows)
+        paid = payments.payment_wide(orders.last_insert_per_id(payments.payments_typed(rows)),
+                                     W.insert_lines(rows), enriched)
+        sinks.write_batch(paid.withColumn("payment_date", timestamp_day(F.col("payment_time"))),
+                          f"{out}/payment_wide", batch, ["payment_date"])
+    finally:
+        rows.unpersist()
+    return read_payment_wide(spark, out)
+
+
+def read_payment_wide(spark: SparkSession, out: str) -> DataFrame:
+    """Paid lines; a later batch replaces all rows of the payments it holds, also on another day."""
+    return sinks.read_restated(spark, f"{out}/payment_wide", ["payment_id"]).select(*payments.PAYMENT_COLUMNS)
+
+
+def product_stats_job(spark: SparkSession, base: str, out: str, batch: int = 0) -> DataFrame:
+    """Count each product's events and sales by day, a day's rows in its own folder."""
+    lines = W.insert_lines(W.change_rows(spark, base, ("order_detail",)))
+    sinks.write_batch(products.product_stats(W.log_records(spark, base), lines), f"{out}/product_stats", batch, ["dt"])
+    return read_product_stats(spark, out)
+
+
+def read_product_stats(spark: SparkSession, out: str) -> DataFrame:
+    """Product figures; a later batch replaces the days it holds. A day filter prunes to that day's folders."""
+    return (sinks.read_restated(spark, f"{out}/product_stats", ["dt"])
+            .select("dt", "sku_id", *products.EVENTS, *products.SALES))
+
+
+def order_reconcile_job(spark: SparkSession, base: str, out: str, batch: int = 0) -> DataFrame:
+    """Write the orders whose header is lost or whose money differs to a side table."""
+    rows = W.change_rows(spark, base, cdc.FACT_TABLES)
+    sinks.write_batch(payments.order_problems(rows), f"{out}/order_problems", batch)
+    return sinks.read_restated(spark, f"{out}/order_problems")
+
+
 # ------------------------------------------------------------------ compaction
 
 

@@ -17,7 +17,7 @@ from martline.plans import defaults as D
 SQL_DIR = Path(__file__).with_name("sql")
 
 FRAGMENTS = ("page_logs", "dau", "range", "sessions", "change_rows", "orders", "top_products", "dims", "snapshot_cells",
-             "enrich", "search")
+             "enrich", "search", "payments")
 
 # Reports whose SQL is another report's: the stream must end equal to the job.
 SAME_AS = {"dau_stream": "dau_job", "cdc_route_stream": "cdc_route_job"}

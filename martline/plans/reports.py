@@ -58,6 +58,11 @@ def dau_hours_dense(spark: SparkSession, base: str, day: str = D.DAY) -> DataFra
     return activity.dau_hours_dense(dau_rows(spark, base), day)
 
 
+def device_retention(spark: SparkSession, base: str) -> DataFrame:
+    entries = pagelog.valid_logs(W.log_records(spark, base).select("value")).where(pagelog.is_session_entry())
+    return activity.device_retention(entries.select("dt", "mid"))
+
+
 def uv_by_day_approx(spark: SparkSession, base: str) -> DataFrame:
     return activity.uv_by_day_approx(W.log_records(spark, base))
 

@@ -29,6 +29,16 @@ SCHEMAS = {
                   "operate_time timestamp, create_date date, create_hour string, province_name string, "
                   "province_area_code string, province_3166_2_code string, province_iso_code string, "
                   f"user_age int, user_gender string, line_at {_AT}, header_at {_AT}, batch bigint",
+    "order_unpaired": "side string, id bigint, order_id bigint, create_time timestamp, reason string, batch bigint",
+    "order_problems": "order_id bigint, problem string, expected decimal(38,2), found decimal(38,2), batch bigint",
+    "payment_wide": "payment_id bigint, detail_id bigint, order_id bigint, user_id bigint, payment_type string, "
+                    f"payment_status string, payment_amount {_MONEY}, payment_time timestamp, "
+                    f"callback_time timestamp, sku_id bigint, sku_name string, sku_num bigint, "
+                    f"split_total_amount {_MONEY}, province_name string, user_age int, user_gender string, "
+                    "payment_date date, batch bigint",
+    "product_stats": "dt date, sku_id bigint, displays bigint, detail_views bigint, cart_adds bigint, "
+                     "favor_adds bigint, orders bigint, sku_num bigint, amount decimal(26,2), batch bigint",
+    "brand_sales": "dt date, tm_name string, lines bigint, sku_num bigint, amount decimal(38,2), batch bigint",
 }
 
 

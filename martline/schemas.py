@@ -87,6 +87,13 @@ PAGE_LOG_JSON = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
+# The same log with its product events. Their elements are variants, so one of an unexpected
+# kind costs only itself, not the whole list.
+PRODUCT_LOG_JSON = T.StructType(PAGE_LOG_JSON.fields + [
+    T.StructField("displays", T.ArrayType(T.VariantType())),
+    T.StructField("actions", T.ArrayType(T.VariantType())),
+])
+
 # Change envelope. Row cells are text: numbers keep their literal digits and
 # JSON null stays null.
 CHANGE_ENVELOPE_JSON = T.StructType([
