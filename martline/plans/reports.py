@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martline.functions.text import tokens
-from martline.operators import activity, cdc, dims, orders, pagelog, sales, search, traffic
+from martline.operators import activity, cdc, dims, orders, pagelog, recommend, sales, search, traffic
 from martline.functions.time import day_range
 from martline.plans import defaults as D
 from martline.plans import sinks
@@ -343,3 +343,18 @@ def cart_abandonment(spark: SparkSession, base: str, as_of: str = D.AS_OF, days:
 def search_keywords(spark: SparkSession, base: str, as_of: str = D.AS_OF, days: int = D.DAYS,
                     num: int = 10) -> DataFrame:
     return traffic.search_keywords(W.log_records(spark, base), as_of, days, num)
+
+
+# ------------------------------------------------------------ recommendations
+
+
+def product_recommendations(spark: SparkSession, base: str, as_of: str = D.AS_OF, n: int = 10) -> DataFrame:
+    """``n`` products for each known user, learned from what happened before ``as_of``.
+
+    Purchases and views are written once to the shared folder, since learning and ranking both use them.
+    """
+    folder = run_dir(spark, "recommendations")
+    rows = W.change_rows(spark, base, ("order_info", "order_detail"))
+    bought = sinks.materialize(recommend.purchases(rows, as_of), f"{folder}/purchases")
+    views = sinks.materialize(recommend.product_views(W.log_records(spark, base), as_of), f"{folder}/views")
+    return recommend.recommend(bought, views, read_table(spark, base, "sku_info"), as_of, n)
