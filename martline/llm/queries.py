@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martline.llm import (classifier, fingerprints, packing, piece_model, quality_rules, secrets, simhash, suffix_dedup,
-                          token_files, warc)
+from martline.llm import (classifier, collocations, fingerprints, packing, piece_model, quality_rules, secrets, simhash,
+                          suffix_dedup, token_files, toxicity, warc)
 from martline.llm.tokenize import tokenizer_path
 from martline.session import run_dir
 
@@ -74,3 +74,15 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """How much of every document is passages of 200 bytes that also stand elsewhere, and what is left."""
     return suffix_dedup.kept_digest(documents(spark, base))
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's chance of being toxic, and the sentences that make it so."""
+    docs = documents(spark, base)
+    model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{base}/labels.parquet"))
+    return toxicity.score_documents(docs, model)
+
+
+def strongest_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, base), run_dir(spark, "collocations"))
