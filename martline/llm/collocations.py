@@ -90,8 +90,9 @@ def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """
     names = [f"w{k + 1}" for k in range(longest)]
     windows = _by_slice(docs, lambda texts: count_windows(texts, longest), ", ".join(f"{w} long" for w in [*names, "f"]))
-    # Slices have added up what repeats, so the windows are dealt out as they are, once for both sums.
-    dealt = windows.repartition("lang", *names)
+    # Slices have added up what repeats, so the windows are dealt out as they are, once for both sums. In ranges,
+    # phrases of equal beginning stay together, and those of a very common one still spread over tasks.
+    dealt = windows.repartitionByRange("lang", *names)
     counted = dealt.groupBy("lang", *names).agg(F.sum("f").alias("f")).where(F.col("f") >= least)
     shorter = dealt.groupBy("lang", *names[:-1]).agg(F.sum("f").alias("f"))
     rolled = shorter.rollup("lang", *names[:-2]).agg(F.sum("f").alias("f"), F.grouping_id().alias("g"))
