@@ -56,57 +56,46 @@ def snapshot_rows(df: DataFrame, table: str, exact: bool = False) -> DataFrame:
                      F.col("id").alias("pk"), row.alias("row"))
 
 
-def cell_writes(snapshots: Sequence[DataFrame], change_rows: DataFrame | None,
-                tables: Sequence[str]) -> DataFrame:
-    """Every cell write with its order key ``seq``: snapshot writes first, then change order.
+def dimension_writes(snapshots: Sequence[DataFrame], change_rows: DataFrame | None,
+                     tables: Sequence[str]) -> DataFrame:
+    """Whole rows written to the dimensions: dim_table, id, ``row`` as text, its place ``seq`` and env_key.
 
-    Change rows that carry their envelope's digest pass it on as ``env_key``.
+    Snapshot rows come first, then the feed in change order, where a JSON null is kept as "".
     """
-    keyed = change_rows is not None and "env_key" in change_rows.columns
     boot = None
     for rows in snapshots:
-        cells = rows.select("table", "pk", F.explode("row").alias("column", "value"),
-                            F.struct(F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("es"),
-                                     F.lit(None).cast("int").alias("partition"),
-                                     F.lit(None).cast("bigint").alias("offset"),
-                                     F.lit(None).cast("int").alias("position")).alias("seq"))
-        boot = cells if boot is None else boot.unionByName(cells)
-    if change_rows is None:
-        cells = boot
-    else:
+        at = F.struct(F.lit(0).alias("src"), F.lit(None).cast("bigint").alias("es"),
+                      F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"),
+                      F.lit(None).cast("int").alias("position"))
+        rows = rows.select("table", "pk", "row", at.alias("seq"), F.lit(None).cast("binary").alias("env_key"))
+        boot = rows if boot is None else boot.unionByName(rows)
+    writes = boot
+    if change_rows is not None:
+        key = F.col("env_key") if "env_key" in change_rows.columns else F.lit(None).cast("binary")
         feed = (change_rows.where(F.col("table").isin(*tables))
-                .select("table", "pk", F.explode("row").alias("column", "value"),
+                .select("table", "pk", F.transform_values("row", lambda _, v: F.coalesce(v, F.lit(""))).alias("row"),
                         F.struct(F.lit(1).alias("src"), "es", "partition", "offset", "position").alias("seq"),
-                        *(["env_key"] if keyed else []))
-                .withColumn("value", F.coalesce("value", F.lit(""))))
-        cells = feed if boot is None else boot.unionByName(feed, allowMissingColumns=True)
-    return cells.select(dim_topic(F.col("table")).alias("dim_table"), F.col("pk").alias("id"),
-                        "column", "value", "seq", *(["env_key"] if keyed else []))
+                        key.alias("env_key")))
+        writes = feed if boot is None else boot.unionByName(feed)
+    return writes.select(dim_topic(F.col("table")).alias("dim_table"), F.col("pk").alias("id"), "row", "seq", "env_key")
 
 
 def first_deliveries(writes: DataFrame) -> DataFrame:
-    """Cell writes with an envelope that was delivered again placed at its first position only."""
-    return (writes.groupBy("dim_table", "id", "column", "env_key", F.col("seq.position").alias("position"))
-            .agg(F.min(F.struct("seq", "value")).alias("w"))
-            .select("dim_table", "id", "column", "env_key", "w.seq", "w.value"))
-
-
-def latest_instant(writes: DataFrame) -> DataFrame:
-    """The writes of each cell that tie on its latest ``es``; earlier ones can never win again."""
-    newest = Window.partitionBy("dim_table", "id", "column").orderBy(F.desc("seq.src"), F.desc("seq.es"))
-    return writes.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
+    """Rows written, with an envelope that was delivered again placed at its first position only."""
+    return (writes.groupBy("dim_table", "id", "env_key", F.col("seq.position").alias("position"))
+            .agg(F.min_by("row", "seq").alias("row"), F.min("seq").alias("seq")))
 
 
 def resolve_cells(writes: DataFrame) -> DataFrame:
-    """Last write per (dim_table, id, column); combined map-side per cell."""
-    return (writes.groupBy("dim_table", "id", "column")
-            .agg(F.max_by("value", "seq").alias("value")))
+    """Last value written per (dim_table, id, column); combined map-side."""
+    cells = writes.select("dim_table", "id", "seq", F.explode("row").alias("column", "value"))
+    return cells.groupBy("dim_table", "id", "column").agg(F.max_by("value", "seq").alias("value"))
 
 
 def dim_cells(snapshots: Sequence[DataFrame], change_rows: DataFrame,
               tables: Sequence[str]) -> DataFrame:
-    """Cells after the snapshots and then the whole feed: (dim_table, id, column, value)."""
-    return resolve_cells(cell_writes(snapshots, change_rows, tables))
+    """Values after the snapshots and then the whole feed: (dim_table, id, column, value)."""
+    return resolve_cells(dimension_writes(snapshots, change_rows, tables))
 
 
 def _latest_changes(change_rows: DataFrame, table: str, columns: Sequence[str],

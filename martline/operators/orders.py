@@ -33,9 +33,11 @@ WIDE_COLUMNS = [
 ]
 
 
-def _carried(change_rows: DataFrame) -> list[str]:
-    """Columns about the record that typed rows keep where the change rows have them."""
-    return [c for c in ("env_key", "record_time") if c in change_rows.columns]
+def _carried(change_rows: DataFrame) -> list[Column]:
+    """Columns passed on where the rows have them. ``version`` tells one INSERT of an id from another,
+    and is the same for an envelope delivered again."""
+    found = [F.col(c) for c in ("env_key", "record_time") if c in change_rows.columns]
+    return found + ([F.xxhash64("env_key", "position").alias("version")] if "env_key" in change_rows.columns else [])
 
 
 def order_headers_typed(change_rows: DataFrame) -> DataFrame:
@@ -219,14 +221,34 @@ def wide_rows(pairs: DataFrame, *more: Column) -> DataFrame:
         h("user_age"), h("user_gender"), *more)
 
 
+def _version(rows: DataFrame) -> list[str]:
+    return [c for c in ("version",) if c in rows.columns]
+
+
 def header_columns_for_wide(headers: DataFrame) -> DataFrame:
-    return headers.select(*HEADER_FOR_WIDE)
+    return headers.select(*HEADER_FOR_WIDE, *_version(headers))
+
+
+def current_inserts(inserts: DataFrame, side: str) -> DataFrame:
+    """(id, version) of the last INSERT of each header or line among stored ``inserts``.
+
+    An envelope delivered again counts at its first position.
+    """
+    first = inserts.where(F.col("side") == side).groupBy("id", "version").agg(F.min("at").alias("at"))
+    return first.groupBy("id").agg(F.max_by("version", "at").alias("version"))
+
+
+def insert_versions(typed: DataFrame, side: str) -> DataFrame:
+    """(side, id, version, at) of typed INSERT rows, by which readers tell pairs that no longer hold."""
+    return typed.select(F.lit(side).alias("side"), "id", "version", change_order().alias("at"))
 
 
 def order_wide_from(enriched: DataFrame, lines: DataFrame, seconds: int | None = JOIN_WINDOW_SECONDS) -> DataFrame:
     """Pair enriched headers (one row per order) with lines into wide rows."""
-    line_cols = lines.select("id", "order_id", "sku_id", *LINE_MONEY, "sku_num", "sku_name", "create_time")
-    return wide_rows(order_interval_join(enriched, line_cols, seconds)).select(*WIDE_COLUMNS)
+    line_cols = lines.select("id", "order_id", "sku_id", *LINE_MONEY, "sku_num", "sku_name", "create_time", *_version(lines))
+    versions = [F.col(f"{side}.version").alias(name) for side, name in (("l", "line_version"), ("h", "header_version"))
+                if _version(lines) and _version(enriched)]
+    return wide_rows(order_interval_join(enriched, line_cols, seconds), *versions)
 
 
 def order_wide(headers: DataFrame, lines: DataFrame, users: DataFrame, provinces: DataFrame,

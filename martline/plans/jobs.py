@@ -80,7 +80,7 @@ def dau_job(spark: SparkSession, base: str, out: str, batch: int = 0) -> DataFra
 def write_snapshot_cells(snapshots: Sequence[DataFrame], out: str,
                          dim_tables: Sequence[str] = cdc.DIM_TABLES) -> None:
     """Seed the dimension cells from snapshots; stored as batch -1, before any feed batch."""
-    sinks.write_batch(dims.cell_writes(snapshots, None, dim_tables), f"{out}/dims", -1, ["dim_table"])
+    sinks.write_batch(dims.dimension_writes(snapshots, None, dim_tables), f"{out}/dims", -1, ["dim_table"])
 
 
 def write_route_batch(records: DataFrame, out: str, batch: int,
@@ -97,7 +97,7 @@ def write_route_batch(records: DataFrame, out: str, batch: int,
     try:
         rows = exploded.where(F.col("pk").isNotNull()).select(*cdc.CHANGE_ROW_COLUMNS, "env_key")
         sinks.write_batch(cdc.fact_rows(rows, fact_tables), f"{out}/facts", batch, ["topic"])
-        sinks.write_batch(dims.cell_writes([], rows, dim_tables), f"{out}/dims", batch, ["dim_table"])
+        sinks.write_batch(dims.dimension_writes([], rows, dim_tables), f"{out}/dims", batch, ["dim_table"])
         sinks.write_batch(cdc.rejects_from(decoded, exploded), f"{out}/cdc_rejects", batch)
     finally:
         exploded.unpersist()
@@ -113,20 +113,17 @@ def read_facts(spark: SparkSession, out: str) -> DataFrame:
     return first.select("r.topic", "r.partition", "r.offset", "position", "r.pk", "r.row")
 
 
-def read_dim_cells(spark: SparkSession, out: str, compacted: str | None = None) -> DataFrame:
-    """Dimension cells: per cell the last write in change order, over all batches.
+def read_dim_cells(spark: SparkSession, out: str) -> DataFrame:
+    """Dimension values: per column the last write in change order, over all batches."""
+    return dims.resolve_cells(dims.first_deliveries(read_stored(spark, f"{out}/dims")))
 
-    With ``compacted`` (made by ``compact_cells``), the compacted cells are
-    combined with only the batches written after them; the batch filter
-    prunes the older batch folders.
-    """
-    writes = read_stored(spark, f"{out}/dims")
-    if compacted is not None:
-        base = read_stored(spark, f"{compacted}/dims")
-        through = base.agg(F.max("batch")).first()[0]
-        newer = writes.where(F.col("batch") > F.lit(through)) if through is not None else writes
-        writes = base.unionByName(newer)
-    return dims.resolve_cells(dims.first_deliveries(writes))
+
+def read_dimension_rows(spark: SparkSession, out: str, dim_table: str, columns: Sequence[str],
+                        ids: DataFrame) -> DataFrame:
+    """The current rows of the dimension that ``ids`` (a column ``id``) names; only their writes are resolved."""
+    writes = read_stored(spark, f"{out}/dims").where(F.col("dim_table") == dim_table)
+    wanted = writes.join(ids.where("id IS NOT NULL").distinct(), "id", "left_semi")
+    return dims.cell_rows(dims.resolve_cells(dims.first_deliveries(wanted)), dim_table, columns)
 
 
 def read_cdc_rejects(spark: SparkSession, out: str) -> DataFrame:
@@ -231,29 +228,31 @@ def order_state_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
 # ------------------------------------------------------------------ wide orders
 
 
-WIDE_ORDER = ["line_at", "header_at"]
-WIDE_STORED = orders.WIDE_COLUMNS + WIDE_ORDER
-
+def write_wide_batch(wide: DataFrame, inserts: DataFrame, out: str, batch: int) -> None:
+    """File wide rows under their day, and which header and line INSERTs the batch held.
 
-def write_wide_batch(wide: DataFrame, out: str, batch: int) -> None:
+    ``inserts`` comes from ``orders.insert_versions``.
+    """
+    sinks.write_batch(inserts, f"{out}/order_inserts", batch, ["side"])
     sinks.write_batch(wide, f"{out}/order_wide", batch, ["create_date"])
 
 
-def _wide_by(spark: SparkSession, out: str, keys: Sequence[str]) -> DataFrame:
-    return sinks.read_latest(spark, f"{out}/order_wide", keys, WIDE_STORED, WIDE_ORDER)
-
-
 def read_wide(spark: SparkSession, out: str) -> DataFrame:
-    """Wide rows upserted by detail_id within their day: the last inserted line and header win.
+    """One wide row per detail_id: pairs of the last INSERT of a line with the last INSERT of its header.
 
-    A day filter prunes to that day's folders.
+    If either is inserted again, the pairs it formed before are gone, whether or not it finds a
+    partner anew, and also if the order moves to another day. A day filter prunes to that day's folders.
     """
-    return _wide_by(spark, out, ["create_date", "detail_id"]).select(*orders.WIDE_COLUMNS)
-
-
-def read_wide_lines(spark: SparkSession, out: str) -> DataFrame:
-    """One wide row per detail_id over all days, also where a header was inserted again under another day."""
-    return _wide_by(spark, out, ["detail_id"]).select(*orders.WIDE_COLUMNS)
+    inserts = read_stored(spark, f"{out}/order_inserts")
+    rows = read_stored(spark, f"{out}/order_wide")
+    for side, key in (("line", "detail_id"), ("header", "order_id")):
+        current = orders.current_inserts(inserts, side).select(F.col("id").alias(key), F.col("version").alias(f"{side}_version"))
+        rows = rows.join(current, [key, f"{side}_version"], "left_semi")
+    # The same pair may have been written by several batches.
+    keys = ["create_date", "detail_id"]
+    payload = [c for c in orders.WIDE_COLUMNS if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*payload), "batch").alias("r"))
+    return latest.select(*keys, "r.*").select(*orders.WIDE_COLUMNS)
 
 
 def read_wide_day(spark: SparkSession, out: str, day: str) -> DataFrame:
@@ -277,12 +276,13 @@ def order_wide_job(spark: SparkSession, base: str, out: str, batch: int = 0) ->
 
     Rows no pair reaches are written to a side table.
     """
-    rows = W.change_rows(spark, base, W.ORDER_TABLES).persist()
+    rows = cdc.parse_cdc_rows(W.change_records(spark, base), W.ORDER_TABLES, keep_envelope_key=True).persist()
     try:
         headers, lines = W.insert_headers(rows), W.insert_lines(rows)
         wide = orders.order_wide(headers, lines, read_table(spark, base, "user_info"),
                                  read_table(spark, base, "base_province"), rows)
-        write_wide_batch(wide, out, batch)
+        inserts = orders.insert_versions(headers, "header").unionByName(orders.insert_versions(lines, "line"))
+        write_wide_batch(wide, inserts, out, batch)
         sinks.write_batch(orders.order_join_unmatched(headers, lines), f"{out}/order_unpaired", batch)
     finally:
         rows.unpersist()
@@ -332,40 +332,3 @@ def order_reconcile_job(spark: SparkSession, base: str, out: str, batch: int = 0
     rows = W.change_rows(spark, base, cdc.FACT_TABLES)
     sinks.write_batch(payments.order_problems(rows), f"{out}/order_problems", batch)
     return sinks.read_restated(spark, f"{out}/order_problems")
-
-
-# ------------------------------------------------------------------ compaction
-
-
-def compact_dau(spark: SparkSession, out: str, new_out: str) -> DataFrame:
-    """Write the resolved DAU table (one row per device-day) to a new folder as batch 0.
-
-    Readers of ``new_out`` see the same rows as readers of ``out`` with one
-    candidate per key; ``out`` is only read, never overwritten.
-    """
-    resolved = sinks.read_earliest(spark, f"{out}/dau", ["dt", "mid"], ["ts", "entry_text"], DAU_STORED)
-    sinks.write_batch(resolved, f"{new_out}/dau", 0, ["dt"])
-    return read_dau(spark, new_out)
-
-
-def compact_cells(spark: SparkSession, out: str, new_out: str) -> DataFrame:
-    """Write the last write of every cell, and those that tie with it on ``es``, to a new folder.
-
-    Ties are kept so that an envelope delivered again later still counts at its first position.
-
-    The folder's batch number is the last batch it covers, so readers add
-    only later batches (``read_dim_cells(spark, out, compacted=new_out)``).
-    ``out`` is only read, never overwritten.
-    """
-    writes = read_stored(spark, f"{out}/dims")
-    through = writes.agg(F.max("batch")).first()[0]
-    last = dims.latest_instant(dims.first_deliveries(writes.where(F.col("batch") <= F.lit(through))))
-    sinks.write_batch(last, f"{new_out}/dims", through, ["dim_table"])
-    return read_dim_cells(spark, out, compacted=new_out)
-
-
-def compact_wide(spark: SparkSession, out: str, new_out: str) -> DataFrame:
-    """Write the resolved wide table (one row per day and line) to a new folder as batch 0."""
-    resolved = _wide_by(spark, out, ["create_date", "detail_id"])
-    sinks.write_batch(resolved, f"{new_out}/order_wide", 0, ["create_date"])
-    return read_wide(spark, new_out)

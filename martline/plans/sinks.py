@@ -33,19 +33,6 @@ def write_batch(df: DataFrame, path: str, batch: int, partition_cols: Sequence[s
      .parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
-                order: Sequence[str] = ()) -> DataFrame:
-    """Upserted view: per key, the row that sorts last by ``order``, then by batch.
-
-    Keys must include the table's day column when reads filter by day, so the
-    day filter prunes partitions before the resolution.
-    """
-    stored = read_stored(spark, path)
-    payload = [c for c in columns if c not in keys]
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.struct(*order, "batch")).alias("r"))
-    return latest.select(*keys, "r.*").select(*columns)
-
-
 def read_restated(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     """Rows of each key's latest batch: a batch states all rows of the keys it holds anew.
 

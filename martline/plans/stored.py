@@ -13,7 +13,7 @@ SCHEMAS = {
     "dau_by_hour": "dt date, hr string, dau bigint",
     "facts": "topic string, partition int, offset bigint, position int, pk bigint, row map<string,string>, "
              "env_key binary, batch bigint",
-    "dims": "dim_table string, id bigint, column string, value string, "
+    "dims": "dim_table string, id bigint, row map<string,string>, "
             "seq struct<src:int,es:bigint,partition:int,offset:bigint,position:int>, "
             "env_key binary, batch bigint",
     "cdc_rejects": "partition int, offset bigint, position int, table string, reason string, batch bigint",
@@ -28,7 +28,8 @@ SCHEMAS = {
                   f"feight_fee_reduce {_MONEY}, expire_time timestamp, refundable_time timestamp, "
                   "operate_time timestamp, create_date date, create_hour string, province_name string, "
                   "province_area_code string, province_3166_2_code string, province_iso_code string, "
-                  f"user_age int, user_gender string, line_at {_AT}, header_at {_AT}, batch bigint",
+                  "user_age int, user_gender string, line_version bigint, header_version bigint, batch bigint",
+    "order_inserts": f"side string, id bigint, version bigint, at {_AT}, batch bigint",
     "order_unpaired": "side string, id bigint, order_id bigint, create_time timestamp, reason string, batch bigint",
     "order_problems": "order_id bigint, problem string, expected decimal(38,2), found decimal(38,2), batch bigint",
     "payment_wide": "payment_id bigint, detail_id bigint, order_id bigint, user_id bigint, payment_type string, "

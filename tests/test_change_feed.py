@@ -149,14 +149,10 @@ def test_a_redelivery_in_a_later_batch_does_not_undo_a_change_of_the_same_instan
     paid = [envelope("order_info", "UPDATE", [{"id": "7", "order_status": s}], es=5) for s in ("1001", "1002")]
     batches = [feed(spark, [first, second, *paid]), feed(spark, [first, paid[0]], start_offset=10)]
 
-    def gender(compacted=None):
-        cells = jobs.read_dim_cells(spark, scratch, compacted=compacted)
-        return [r["value"] for r in cells.where("column = 'gender'").collect()]
-
-    jobs.write_route_batch(batches[0], scratch, 0)
-    jobs.compact_cells(spark, scratch, f"{scratch}/compacted")
-    jobs.write_route_batch(batches[1], scratch, 1)
-    assert gender() == gender(f"{scratch}/compacted") == ["M"]
+    for i, batch in enumerate(batches):
+        jobs.write_route_batch(batch, scratch, i)
+    cells = jobs.read_dim_cells(spark, scratch)
+    assert [r["value"] for r in cells.where("column = 'gender'").collect()] == ["M"]
     for i, batch in enumerate(batches):
         jobs.write_order_state_batch(batch, scratch, i)
     assert [(r["id"], r["order_status"]) for r in jobs.read_order_state(spark, scratch).collect()] == [(7, "1002")]

@@ -6,13 +6,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from martline.operators import cdc, orders
 from martline.plans import jobs
 from martline.schemas import STREAM_RECORD
 from martline.sources.tables import read_stream_table, read_table
 from martline.streaming import jobs as streams
 from tests.conftest import data_dir
 from tests.helpers import norm
-from tests.records import envelope
+from tests.records import envelope, records
 from tests.test_orders import header, line
 
 SOURCE = data_dir("sf0.001")
@@ -95,7 +96,13 @@ def test_wide_stream_rows_equal_the_job_rows(spark, scratch):
     got, want = rows(streamed), set(rows(job))
     assert len(got) == len({r[0] for r in got}), "a detail_id appears twice"
     assert set(got) <= want
-    assert len(got) >= 0.9 * len(want)
+    # A pair whose header and line both arrived within ten minutes of their creation is never missing.
+    arrived = cdc.change_rows_per_record(read_table(spark, SOURCE, "change_records")).where("type = 'INSERT'")
+    soon = F.unix_seconds("record_time") - F.unix_seconds("create_time") <= 600
+    on_time = [{r["id"] for r in orders.last_insert_per_id(typed(arrived)).where(soon).collect()}
+               for typed in (orders.order_lines_typed, orders.order_headers_typed)]
+    due = {r for r in want if r[0] in on_time[0] and r[1] in on_time[1]}
+    assert due <= set(got) and len(due) > 100
 
 
 def test_router_resumes_after_a_stop_and_replays_change_nothing(spark, scratch):
@@ -118,26 +125,21 @@ def test_router_resumes_after_a_stop_and_replays_change_nothing(spark, scratch):
     assert facts == rows(expected)
 
 
-def test_compaction_keeps_the_rows(spark, scratch):
-    records = read_table(spark, SOURCE, "log_records")
-    jobs.write_dau_batch(records.where(F.col("offset") < 300), scratch, 0)
-    jobs.write_dau_batch(records, scratch, 1)
-    compacted = os.path.join(scratch, "compacted")
-    assert rows(jobs.compact_dau(spark, scratch, compacted)) == rows(jobs.read_dau(spark, scratch))
-    stored = spark.read.parquet(os.path.join(compacted, "dau"))
-    assert stored.count() == stored.select("dt", "mid").distinct().count()
-
-
-def test_compacted_cells_plus_later_batches_equal_all_batches(spark, scratch):
-    records = read_table(spark, SOURCE, "change_records")
-    out = os.path.join(scratch, "router")
-    jobs.write_route_batch(records.where(F.col("offset") < 40), out, 0)
-    jobs.write_route_batch(records.where((F.col("offset") >= 40) & (F.col("offset") < 80)), out, 1)
-    compacted = os.path.join(scratch, "compacted")
-    assert rows(jobs.compact_cells(spark, out, compacted)) == rows(jobs.read_dim_cells(spark, out))
-    jobs.write_route_batch(records.where(F.col("offset") >= 80), out, 2)
-    assert spark.read.parquet(os.path.join(out, "dims")).where(F.col("batch") == 2).count() > 0
-    assert rows(jobs.read_dim_cells(spark, out, compacted=compacted)) == rows(jobs.read_dim_cells(spark, out))
+def stream_orders(spark, scratch, batches):
+    """The wide table after ``batches`` of (arrival, [(table, row, es), ...]), each a micro-batch of its own."""
+    folder, offset = os.path.join(scratch, "src", "change_records.parquet"), 0
+    for arrival, changes in batches:
+        found = []
+        for table, row, es in changes:
+            found.append(("ODS", 0, offset, arrival, None, json.dumps(envelope(table, "INSERT", [row], es=es))))
+            offset += 1
+        spark.createDataFrame(found, STREAM_RECORD).coalesce(1).write.mode("append").parquet(folder)
+    out, dims_dir = os.path.join(scratch, "out"), os.path.join(scratch, "dims")
+    jobs.write_route_batch(spark.read.schema(STREAM_RECORD).parquet(folder), dims_dir, 0)
+    streams.start_order_wide_stream(
+        read_stream_table(spark, os.path.join(scratch, "src"), "change_records", max_files_per_trigger=1), out,
+        os.path.join(out, "_checkpoint"), dims_dir, trigger="available_now", state_partitions=2).awaitTermination()
+    return jobs.read_wide(spark, out)
 
 
 def test_orders_dated_ahead_or_inserted_again_leave_the_other_pairs_right(spark, scratch):
@@ -151,18 +153,32 @@ def test_orders_dated_ahead_or_inserted_again_leave_the_other_pairs_right(spark,
         (2, [("order_info", header(3, "2025-06-02 10:02:00"), 3),
              ("order_info", header(1, "2025-06-02 10:00:00", total="20.00"), 4)]),
         (3, [("order_detail", line(13, 3, "2025-06-02 10:03:00"), 5)])]
-    folder, offset = os.path.join(scratch, "src", "change_records.parquet"), 0
-    for minute, changes in batches:
-        found = []
-        for table, row, es in changes:
-            found.append(("ODS", 0, offset, at(minute), None, json.dumps(envelope(table, "INSERT", [row], es=es))))
-            offset += 1
-        spark.createDataFrame(found, STREAM_RECORD).coalesce(1).write.mode("append").parquet(folder)
-    out, dims_dir = os.path.join(scratch, "out"), os.path.join(scratch, "dims")
-    jobs.write_route_batch(spark.read.schema(STREAM_RECORD).parquet(folder), dims_dir, 0)
-    streams.start_order_wide_stream(
-        read_stream_table(spark, os.path.join(scratch, "src"), "change_records", max_files_per_trigger=1), out,
-        os.path.join(out, "_checkpoint"), dims_dir, trigger="available_now", state_partitions=2).awaitTermination()
-    got = {r["detail_id"]: str(r["total_amount"]) for r in jobs.read_wide_lines(spark, out).collect()}
+    wide = stream_orders(spark, scratch, [(at(minute), changes) for minute, changes in batches])
+    got = {r["detail_id"]: str(r["total_amount"]) for r in wide.collect()}
     assert got == {11: "20.00", 12: "10.00", 13: "10.00"}
-    assert jobs.read_wide_lines(spark, out).count() == 3
+    assert wide.count() == 3
+
+
+def test_pairs_that_no_longer_hold_are_withdrawn(spark, scratch):
+    """Order 1 is inserted again too far from its line, order 2 on another day with its line, line 13 without partner."""
+    def at(day, hour):
+        return datetime.datetime(2025, 6, day, hour, 1)
+
+    first = [("order_info", header(i, "2025-06-02 10:00:00"), i) for i in (1, 2, 3, 4)]
+    first += [("order_detail", line(10 + i, i, "2025-06-02 10:00:00"), i) for i in (1, 2, 3, 4)]
+    again = [("order_info", header(1, "2025-06-02 12:00:00"), 20), ("order_info", header(2, "2025-06-03 00:00:00"), 21),
+             ("order_detail", line(12, 2, "2025-06-02 23:59:00"), 22), ("order_detail", line(13, 3, "2025-06-02 11:00:00"), 23)]
+    wide = stream_orders(spark, scratch, [(at(2, 10), first), (at(3, 0), again), (at(3, 1), first[-1:])])
+    assert {(r["detail_id"], r["create_date"].day) for r in wide.collect()} == {(12, 3), (14, 2)}
+    assert [r["detail_id"] for r in jobs.read_wide_day(spark, os.path.join(scratch, "out"), "2025-06-02").collect()] == [14]
+
+
+def test_a_stream_batch_sees_the_province_as_it_is_then(spark, scratch):
+    dims_dir, named = os.path.join(scratch, "dims"), []
+    ids = spark.createDataFrame([(1,), (1,), (None,)], "id long")
+    for i, name in enumerate(["North", "South"]):
+        change = records(spark, [envelope("base_province", "UPDATE", [{"id": "1", "name": name}, {"id": "2", "name": "x"}], es=i)],
+                         "ODS", start_offset=i)
+        jobs.write_route_batch(change, dims_dir, i)
+        named.append([tuple(r) for r in jobs.read_dimension_rows(spark, dims_dir, "DIM_BASE_PROVINCE", ["name"], ids).collect()])
+    assert named == [[(1, "North")], [(1, "South")]]
