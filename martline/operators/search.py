@@ -9,6 +9,9 @@ from martline.functions.keys import AGE_BANDS, gender_label
 from martline.functions.text import contains_all, contains_any, highlight, keyword_tokens, tokens
 from martline.functions.time import check_day
 
+# Result pages that end within so many matches are found without ranking them all.
+TOP_ROWS = 10_000
+
 # BM25 parameters (Robertson and Zaragoza): term-frequency saturation and length normalisation.
 BM25_K1 = 1.2
 BM25_B = 0.75
@@ -116,32 +119,48 @@ def bm25_scores(stats: DataFrame, matches: DataFrame, keyword: str) -> DataFrame
             .drop("_tok", "_k", "_n_docs", "_avgdl", "_df"))
 
 
-def global_rank(scored: DataFrame, workdir: str, rank_col: str = "rank") -> DataFrame:
-    """1-based position by score descending, then detail_id ascending, without one big task.
-
-    The scored rows are first written to ``workdir`` (a new folder of the
-    shared storage), so the passes below read fixed files. Rows are then
-    range-partitioned and sorted; each partition's rows are numbered locally
-    and offset by the sizes of the partitions before it (one small row per
-    partition). (score, detail_id) is a total order, so every pass over the
-    files sees the same partitions.
+def in_rank_order(scored: DataFrame, workdir: str) -> DataFrame:
+    """The scored rows written in order of relevance: score descending, then detail_id ascending.
+
+    The rows are first written to ``workdir`` (a new folder of the shared storage), so the passes
+    below read fixed files. They are then range-partitioned and sorted; each partition, a folder
+    ``part``, is one stretch of the ranking, and ``at`` ascends within it.
     """
     spark = scored.sparkSession
     scored.write.mode("errorifexists").parquet(f"{workdir}/scored")
     ordered = (spark.read.parquet(f"{workdir}/scored")
                .orderBy(F.desc("score"), F.asc("detail_id"))
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mono", F.monotonically_increasing_id()))
-    ordered.write.mode("errorifexists").parquet(f"{workdir}/ordered")
-    ordered = spark.read.parquet(f"{workdir}/ordered")
-    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("part", F.spark_partition_id())
+               .withColumn("at", F.monotonically_increasing_id() - F.shiftleft(F.col("part").cast("bigint"), 33) + 1))
+    ordered.write.mode("errorifexists").partitionBy("part").parquet(f"{workdir}/ordered")
+    schema = ordered.schema
+    return spark.read.schema(schema).parquet(f"{workdir}/ordered")
+
+
+def global_rank(scored: DataFrame, workdir: str, rank_col: str = "rank") -> DataFrame:
+    """1-based position in the ranking, without one big task: places are counted from the stretches before."""
+    ordered = in_rank_order(scored, workdir)
+    sizes = ordered.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     # One row per partition reaches this window.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    return (ordered.join(F.broadcast(offsets), "_pid")
-            .withColumn(rank_col, (F.col("_offset") + local + 1).cast("int"))
-            .drop("_pid", "_mono", "_offset"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return (ordered.join(F.broadcast(offsets), "part")
+            .withColumn(rank_col, (F.col("offset") + F.col("at")).cast("int"))
+            .drop("part", "at", "offset"))
+
+
+def rank_range(ordered: DataFrame, first: int, last: int) -> DataFrame:
+    """Ranks ``first`` to ``last`` of rows in rank order; only the folders that hold them are read."""
+    offset, wanted = 0, None
+    for row in ordered.groupBy("part").count().orderBy("part").collect():  # one row per partition
+        if offset < last and offset + row["count"] >= first:
+            rank = (F.lit(offset) + F.col("at")).cast("int")
+            rows = ordered.where(F.col("part") == row["part"]).withColumn("rank", rank)
+            wanted = rows if wanted is None else wanted.unionByName(rows)
+        offset += row["count"]
+    if wanted is None:
+        wanted = ordered.where(F.lit(False)).withColumn("rank", F.lit(0))
+    return wanted.where(F.col("rank").between(first, last)).drop("part", "at")
 
 
 def item_relevance_rank(rows: DataFrame, keyword: str, workdir: str) -> DataFrame:
@@ -157,22 +176,25 @@ def item_highlight(matches: DataFrame, keyword: str) -> DataFrame:
     return matches.select("detail_id", highlight(F.col("sku_name"), keyword_tokens(keyword)).alias("highlighted"))
 
 
-def item_detail_page(rows: DataFrame, keyword: str, page_no: int = 1, page_size: int = 20) -> DataFrame:
+def item_detail_page(rows: DataFrame, keyword: str, page_no: int = 1, page_size: int = 20,
+                     workdir: str | None = None) -> DataFrame:
     """One page of matches in relevance order, highlighted and labelled, with the total.
 
-    Only the first ``page_no * page_size`` matches are ranked (a top-k), then
-    the page is cut from them.
+    Pages that end within the first ``TOP_ROWS`` matches are cut from a top-k. For a page further
+    down, the ranking is written to ``workdir`` and only the stretch that holds the page is read.
     """
     if page_no < 1 or page_size < 1:
         raise ValueError("page_no and page_size must be at least 1")
     stats = collection_stats(rows, keyword)
     scored = bm25_scores(stats, item_match(rows, keyword), keyword)
-    end = page_no * page_size
-    top = scored.orderBy(F.desc("score"), F.asc("detail_id")).limit(end)
-    # At most page_no * page_size rows reach this window.
-    ranked = top.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("score"), F.asc("detail_id"))).cast("int"))
-    page = ranked.where(F.col("rank") > (page_no - 1) * page_size)
+    first, last = (page_no - 1) * page_size + 1, page_no * page_size
+    if last <= TOP_ROWS or workdir is None:
+        # At most ``last`` rows reach this window.
+        rank = F.row_number().over(Window.orderBy(F.desc("score"), F.asc("detail_id"))).cast("int")
+        top = scored.orderBy(F.desc("score"), F.asc("detail_id")).limit(last).withColumn("rank", rank)
+        page = top.where(F.col("rank") >= first)
+    else:
+        page = rank_range(in_rank_order(scored, workdir), first, last)
     return page.select(
         "rank", "detail_id", highlight(F.col("sku_name"), keyword_tokens(keyword)).alias("sku_name"),
         "create_time", "order_price", "province_name", "sku_num", "total_amount", "user_age",

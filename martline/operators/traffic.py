@@ -49,11 +49,12 @@ def first_view_days(records: DataFrame) -> DataFrame:
 
 
 def visit_total(records: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """Page views, devices and new devices of the range, from one row per device."""
     start, end = day_range(as_of, days)
-    views = distinct_page_views(records, "dt", "mid").where(F.col("dt").between(start, end))
-    in_range = views.agg(F.count(F.lit(1)).alias("pv"), F.count_distinct("mid").alias("uv"))
-    new = first_view_days(records).where(F.col("first_dt").between(start, end))
-    return in_range.select("pv", "uv", new.agg(F.count(F.lit(1))).scalar().alias("new_count"))
+    devices = distinct_page_views(records, "dt", "mid").groupBy("mid").agg(
+        F.min("dt").alias("first_dt"), F.count_if(F.col("dt").between(start, end)).alias("pv"))
+    return devices.agg(F.coalesce(F.sum("pv"), F.lit(0)).alias("pv"), F.count_if(F.col("pv") > 0).alias("uv"),
+                       F.count_if(F.col("first_dt").between(start, end)).alias("new_count"))
 
 
 def channel_pv(records: DataFrame, as_of: str, days: int = 7) -> DataFrame:
@@ -218,11 +219,6 @@ def page_path(records: DataFrame, as_of: str, days: int = 7,
             .select(F.col("step").cast("int").alias("step"), "source", "target", "value"))
 
 
-__all__ = ["pv_by_day", "uv_by_day", "visit_total", "channel_pv", "conversion_funnel",
-           "channel_bounce_rate", "new_vs_returning", "page_path", "session_views",
-           "session_summary", "first_view_days", "is_session_entry"]
-
-
 def cart_abandonment(records: DataFrame, as_of: str, days: int = 7,
                      assigned: DataFrame | None = None) -> DataFrame:
     """Per channel, sessions of the range that viewed the cart, and those with no trade page.

@@ -29,12 +29,8 @@ DAU_STORED = activity.DAU_COLUMNS + ["entry_text"]
 # ------------------------------------------------------------------ DAU
 
 
-def dau_candidates(records: DataFrame) -> DataFrame:
-    """Earliest entry per (dt, mid) in ``records``, with its text kept as the tie-breaker."""
-    return candidates_of(valid_logs(records.select("value")).where(is_session_entry()))
-
-
 def candidates_of(entries: DataFrame) -> DataFrame:
+    """Earliest entry per (dt, mid), with its text kept as the tie-breaker."""
     best = (entries.groupBy("dt", "mid")
             .agg(F.min(F.struct("ts", F.col("value").alias("entry_text"), "uid", "ar", "ch", "vc", "hr"))
                  .alias("e")))

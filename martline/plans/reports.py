@@ -307,7 +307,8 @@ def item_highlight(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day
 
 def item_detail_page(spark: SparkSession, base: str, keyword: str = D.KEYWORD, day: str = D.DAY,
                      page_no: int = D.PAGE_NO, page_size: int = D.PAGE_SIZE) -> DataFrame:
-    return search.item_detail_page(_day_rows_written(spark, base, day), keyword, page_no, page_size)
+    return search.item_detail_page(_day_rows_written(spark, base, day), keyword, page_no, page_size,
+                                   run_dir(spark, "ranking"))
 
 
 def snapshot_scan(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martline.functions.time import check_day
 from martline.operators import activity, search
 from martline.plans import jobs
+from martline.session import run_dir
 
 
 def _two_days(spark: SparkSession, dau_dir: str, day: str) -> DataFrame:
@@ -47,4 +48,4 @@ def item_stats(spark: SparkSession, wide_dir: str, keyword: str, day: str, dimen
 def item_detail_page(spark: SparkSession, wide_dir: str, keyword: str, day: str, page_no: int = 1,
                      page_size: int = 20) -> DataFrame:
     rows = jobs.read_wide_day(spark, wide_dir, check_day(day))
-    return search.item_detail_page(rows, keyword, page_no, page_size)
+    return search.item_detail_page(rows, keyword, page_no, page_size, run_dir(spark, "ranking"))

@@ -6,6 +6,7 @@ and is always read with its declared schema.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError
 from pyspark.sql import DataFrame, SparkSession
 
 from martline.schemas import TABLES
@@ -33,13 +34,13 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when it has fewer partitions than cores.
 
-    Sessions that expose no partition count (remote sessions) are left as they are.
+    Remote sessions, which have no ``sparkContext``, are left as they are.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
+    except (AttributeError, PySparkAttributeError):
         return df
+    partitions = df.rdd.getNumPartitions()
     return df.repartition(cores) if partitions < cores else df
 
 

@@ -85,6 +85,17 @@ def test_pages_cover_all_matches_once(spark):
         search.item_detail_page(rows, "red", 0, 20)
 
 
+def test_a_deep_page_is_read_from_its_stretch_of_the_ranking(spark, scratch, monkeypatch):
+    rows = wide(spark, [f"red {'ring ' * (i % 7)}" for i in range(400)])
+    pages = [[tuple(r) for r in search.item_detail_page(rows, "red", page, 20).orderBy("rank").collect()] for page in (1, 11, 20)]
+    monkeypatch.setattr(search, "TOP_ROWS", 0)
+    for page, want in zip((1, 11, 20), pages, strict=True):
+        found = search.item_detail_page(rows, "red", page, 20, f"{scratch}/{page}")
+        assert [tuple(r) for r in found.orderBy("rank").collect()] == want and len(want) == 20
+        assert len({f.split("part=")[1].split("/")[0] for f in found.inputFiles() if "part=" in f}) <= 4
+    assert search.item_detail_page(rows, "red", 21, 20, f"{scratch}/21").count() == 0
+
+
 def test_global_rank_is_dense_and_ordered(spark, scratch):
     rows = wide(spark, [f"red {'ring ' * (i % 4)}" for i in range(200)])
     ranked = sorted(search.item_relevance_rank(rows, "red", scratch).collect(), key=lambda r: r["rank"])
