@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martline.functions.time import HOUR_MS, day_range
-from martline.operators.pagelog import distinct_page_views, is_session_entry, valid_logs
+from martline.operators.pagelog import distinct_page_views, valid_logs
 
 # Pages of the conversion funnel, in step order.
 FUNNEL_PAGES = ("home", "good_detail", "cart", "trade", "payment")

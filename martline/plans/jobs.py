@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.time import timestamp_day
 from martline.operators import activity, cdc, dims, orders, pagelog, payments, products
-from martline.operators.pagelog import is_session_entry, valid_logs
+from martline.operators.pagelog import is_session_entry
 from martline.plans import sinks
 from martline.plans import warehouse as W
 from martline.plans.stored import read_stored

@@ -63,7 +63,7 @@ def _corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     """What the line's new versions change: its old share taken back, its new one added."""
     es, versions = state.get if state.exists else (NO_TIME, [])
     before = [tuple(v) for v in versions]
-    rows = (row for batch in batches for row in batch[["es", *VERSION]].astype(object).itertuples(index=False, name=None))
+    rows = (row for batch in batches for row in zip(*[batch[c].tolist() for c in ("es", *VERSION)], strict=True))
     es, after = revise(before, es, rows)
     state.update((es, after))
     old, new = (max(v, key=lambda v: v[:3])[4:] if v else None for v in (before, after))
