@@ -108,11 +108,8 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
         task, files, size, page, links = TaskContext.get().partitionId(), [], 0, None, {}
         with ExitStack() as stack:
             for batch in batches:
-                for row in batch.astype({"page_id": "Int64", "refers_to": "Int64"}).itertuples(index=False):
-                    if pd.isna(row.page_id):
-                        now = None
-                    else:
-                        now = int(row.page_id)
+                for row in batch.itertuples(index=False):
+                    now = None if row.page_id is None else int(row.page_id)
                     if now != page:
                         page, links = now, {}
                     if not row.is_page:
@@ -132,7 +129,9 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
         yield pd.DataFrame(files, columns=["file", "n_records", "n_bytes"])
 
     ordered = (rows.withColumn("tie", F.xxhash64("html")).repartitionByRange("page_id")
-               .sortWithinPartitions("page_id", "is_page", "tie").drop("tie"))
+               .sortWithinPartitions("page_id", "is_page", "tie").drop("tie")
+               # As text, since a column of numbers with nulls would lose digits of large ids.
+               .withColumns({c: F.col(c).cast("string") for c in ("page_id", "refers_to")}))
     return materialize(ordered.mapInPandas(write, "file string, n_records long, n_bytes long"), f"{folder}/manifest")
 
 
@@ -152,8 +151,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
                             raise ValueError(f"{name}: the payload of {head['warc-record-id']} is damaged")
                         rows.append((_page_of(head["warc-record-id"]), head["warc-target-uri"],
                                      int(http["content-length"]), digest, kind, _page_of(head.get("warc-refers-to"))))
-                yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type",
-                                                  "refers_to"]).astype({"page_id": "Int64", "refers_to": "Int64"})
+                names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+                columns = dict(zip(names, zip(*rows, strict=True), strict=True)) if rows else {n: [] for n in names}
+                yield pd.DataFrame(columns | {n: pd.array(columns[n], "Int64") for n in ("page_id", "refers_to")})
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInPandas(read, RECORDS)
