@@ -19,10 +19,7 @@ ESCAPE = 15
 
 def _selectors(values: np.ndarray) -> np.ndarray:
     """For each row and position, the selector that takes most of the values from there on."""
-    bits = np.zeros(values.shape, np.uint8)
-    top = int(values.max(initial=0)).bit_length()
-    for k in range(top):
-        bits += values >= np.uint64(1 << k)
+    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)  # rounding may only add a bit above 53
     found = np.full(values.shape, ESCAPE, np.uint8)
     widest = {1: bits}  # the most bits among so many values from a position on
     reach = 1
@@ -56,26 +53,28 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = np.full(rows, BLOCK)
     ends[-1] = n - (rows - 1) * BLOCK
 
-    live, at, starts = np.arange(rows), np.zeros(rows, np.int64), []
+    live, at, opens = np.arange(rows), np.zeros(rows, np.int64), np.zeros(rows * BLOCK, bool)
     while len(live):  # one word of every unfinished block at a time
-        starts.append(live * BLOCK + at)
+        opens[live * BLOCK + at] = True
         at = at + takes[selectors[live, at]]
         keep = at < ends[live]
         live, at = live[keep], at[keep]
-    starts = np.sort(np.concatenate(starts))
+    starts = np.flatnonzero(opens)
     chosen = selectors.reshape(-1)[starts]
     place = np.arange(len(starts)) + np.concatenate(([0], np.cumsum(chosen == ESCAPE)[:-1]))
     words = np.zeros(len(starts) + int((chosen == ESCAPE).sum()), np.uint64)
-    flat = np.concatenate((padded.reshape(-1), np.zeros(60, np.uint64)))
+    # Zeros follow each block, where a word reaches beyond its end.
+    flat = np.pad(padded, ((0, 0), (0, int(PER_WORD[0])))).reshape(-1)
+    sources = starts + starts // BLOCK * int(PER_WORD[0])
     for s in np.unique(chosen):
         mine = chosen == s
         word = np.full(int(mine.sum()), int(s) << 60, np.uint64)
         if s == ESCAPE:
-            words[place[mine] + 1] = flat[starts[mine]]
+            words[place[mine] + 1] = flat[sources[mine]]
         else:
-            left = BLOCK - starts[mine] % BLOCK  # values beyond the block belong to the next
+            first = sources[mine]
             for k in range(PER_WORD[s]):
-                word |= np.where(k < left, flat[starts[mine] + k], np.uint64(0)) << np.uint64(k * WIDTH[s])
+                word |= flat[first + k] << np.uint64(k * WIDTH[s])
         words[place[mine]] = word
     first = np.searchsorted(starts, np.arange(rows) * BLOCK)
     return words, place[first].astype(np.uint32)
