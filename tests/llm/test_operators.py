@@ -104,7 +104,7 @@ def test_random_keys_of_every_alphabet_are_found_among_ordinary_names(spark):
 
 
 def test_fingerprints_follow_the_text(docs):
-    rows = fingerprints.compare_versions(docs, parts=3).collect()
+    rows = fingerprints.compare_versions(docs).collect()
     assert len(rows) == len(ROWS)
     by_id = {r["doc_id"]: r for r in rows}
     assert by_id[2]["fingerprint"] == by_id[9]["fingerprint"] != by_id[3]["fingerprint"]
@@ -116,16 +116,30 @@ def test_fingerprints_follow_the_text(docs):
 
 def test_scattered_edits_leave_long_texts_alike(spark):
     draw, rows = random.Random(6), []
-    for n in (200, 2000, 8000):
+    for n in (40, 200, 2000, 8000):
         words = prose(n).split(" ")
         edited = ["changed" if draw.random() < 0.01 else w for w in words]
         rows.append((" ".join(words), " ".join(edited), prose(n)))
-    a, b, c = (fingerprints.digests(F.col(name)) for name in "abc")
-    table = spark.createDataFrame(rows, "a string, b string, c string").select(a.alias("a"), b.alias("b"), c.alias("c"))
-    for r in table.select("*", fingerprints.likeness(F.col("a"), F.col("b")).alias("near"),
-                          fingerprints.likeness(F.col("a"), F.col("c")).alias("far")).collect():
+    table = spark.createDataFrame(rows, "a string, b string, c string")
+    table = table.select(*(x for c in "abc" for x in (fingerprints.digests(F.col(c)).alias(c), fingerprints.sketch(F.col(c)).alias(f"own_{c}"))))
+    for r in table.select("*", fingerprints.likeness(F.col("own_a"), F.col("own_b")).alias("near"),
+                          fingerprints.likeness(F.col("own_a"), F.col("own_c")).alias("far")).collect():
         assert r["near"] > 0.85 and r["far"] < 0.2
-        assert r["near"] == pytest.approx(1 - len(set(r["a"]) ^ set(r["b"])) / (len(r["a"]) + len(r["b"])))
+        assert r["near"] == pytest.approx(1 - len(set(r["a"]) ^ set(r["b"])) / (len(r["a"]) + len(r["b"])), abs=0.01)
+
+
+def test_likeness_follows_from_the_written_fingerprints_alone(docs):
+    rows = fingerprints.compare_versions(docs).cache()
+    texts = rows.select("near_edited", fingerprints.read(F.col("fingerprint")).alias("a"), fingerprints.read(F.col("edited_fingerprint")).alias("b"))
+    for r in texts.select("near_edited", fingerprints.likeness(F.col("a"), F.col("b")).alias("again")).collect():
+        assert r["again"] == r["near_edited"]
+
+
+def test_each_text_meets_the_next_across_ranges(spark):
+    rows = [(i * 7 % 50, f"text {i * 7 % 50}") for i in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = fingerprints.with_next(table, ["text"], range_bytes=60).collect()
+    assert sorted((r["doc_id"], r["next_text"]) for r in found) == [(i, f"text {(i + 1) % 50}") for i in range(50)]
 
 
 def test_rules_keep_ordinary_texts(docs):
