@@ -17,6 +17,8 @@ All of it is column expressions; thresholds come from a histogram of bounded siz
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,20 +48,27 @@ CLASSES = (24, 32, 48, 96)
 MASK = "[secret]"
 
 
+def _powers(values: Column) -> Column:
+    """1, 2, 4 and so on, up to the number of values at least."""
+    return F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")),
+                       lambda i: F.call_function("shiftleft", F.lit(1), i))
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it, by joining neighbours at doubling distances."""
+    return F.aggregate(_powers(values), values, lambda held, step: F.transform(
+        held, lambda v, i: F.coalesce(join(v, F.get(held, i - step)), v)))
+
+
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """start, end and counted length of each match, leftmost first; positions in characters."""
+    """start, end, counted length and text of each match, leftmost first; positions in characters."""
     hits, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     sizes = hits if not group else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.zip_with(F.zip_with(hits, gaps, lambda h, g: F.struct(F.length(g).alias("gap"), F.length(h).alias("hit"))),
+    parts = F.zip_with(F.zip_with(hits, gaps, lambda h, g: F.struct(F.length(g).alias("gap"), h.alias("hit"))),
                        sizes, lambda p, s: F.struct(p["gap"].alias("gap"), p["hit"].alias("hit"), F.length(s).alias("n")))
-    empty = F.expr("array_repeat(named_struct('start', 0, 'end', 0, 'n', 0), 0)")
-    return F.aggregate(
-        F.filter(parts, lambda p: p["hit"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("found")),
-        lambda s, p: F.struct(
-            (s["at"] + p["gap"] + p["hit"]).alias("at"),
-            F.array_append(s["found"], F.struct((s["at"] + p["gap"]).alias("start"), (s["at"] + p["gap"] + p["hit"]).alias("end"),
-                                                p["n"].alias("n"))).alias("found")),
-        lambda s: s["found"])
+    return let(F.filter(parts, lambda p: p["hit"].isNotNull()), lambda found: F.zip_with(
+        found, _running(F.transform(found, lambda p: p["gap"] + F.length(p["hit"])), lambda x, y: x + y),
+        lambda p, end: F.struct((end - F.length(p["hit"])).alias("start"), end.alias("end"), p["n"].alias("n"), p["hit"].alias("word"))))
 
 
 def _kind_spans(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -121,11 +130,19 @@ def randomness(word: Column) -> Column:
 
 def candidates(text: Column, base: Column) -> Column:
     """Other long strings, clear of the spans in ``base``: start, end, p-value, length class."""
-    clear = F.filter(_matches(text, CANDIDATE), lambda m: ~F.exists(
-        base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
+    def clear_of(reach: Column) -> Column:
+        def met(m: Column) -> Column:
+            """Does a span that starts before the match's end reach beyond its start? ``base`` is in order of start."""
+            before = F.aggregate(F.reverse(_powers(base)), F.lit(0), lambda n, step: F.when(
+                F.get(base, n + step - 1)["start"] < m["end"], n + step).otherwise(n))
+            return F.coalesce(F.get(reach, before - 1) > m["start"], F.lit(False))
+
+        return F.filter(_matches(text, CANDIDATE), lambda m: ~met(m))
+
+    clear = let(_running(F.transform(base, lambda b: b["end"]), F.greatest), clear_of)
     tested = F.transform(clear, lambda m: F.struct(
         m["start"].alias("start"), m["end"].alias("end"),
-        randomness(F.substring(text, m["start"] + 1, m["end"] - m["start"])).alias("p"),
+        randomness(m["word"]).alias("p"),
         sum((m["n"] >= at).cast("int") for at in CLASSES).alias("length_class")))
     return F.when(text.rlike(CANDIDATE), tested)
 
