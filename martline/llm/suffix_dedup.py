@@ -38,7 +38,7 @@ FACTOR = 0x5851F42D4C957F2D
 INVERSE = pow(FACTOR, -1, 1 << 64)
 BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: Bytes of runs that are sorted together, if an anchor has fewer.
-SHARD = 1 << 21
+SHARD = 1 << 19
 #: Different runs of one anchor that are sorted in one shard; anchors with more are split.
 MOST = 1 << 13
 #: Into how many classes a run is split at a time.
@@ -236,14 +236,8 @@ def runs_by_text(found: DataFrame) -> DataFrame:
     return found.groupBy("row", "tie").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """``docs`` with ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` added for each row.
-
-    A byte goes if a string of ``length`` bytes over it also starts anywhere else, in the same
-    text or another, overlaps included; all is judged on the texts as given. Null texts count as
-    empty, and texts under ``length`` bytes stay whole. Repeated rows lose their texts in all
-    places alike. Columns of ``docs`` named like the added ones are replaced.
-    """
+def _cut_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """``docs`` with a struct ``_cut`` of the bytes left, n_bytes, n_removed and n_spans."""
     folder = run_dir(docs.sparkSession, "repeats")
     found = runs_by_text(repeated_runs(docs, length, folder))
     found = found.select(F.col("row").alias("_row"), F.col("tie").alias("_tie"), F.col("runs").alias("_runs"))
@@ -265,9 +259,19 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     row, tie = _row_key()
     joined = docs.join(found, (row == F.col("_row")) & (tie == F.col("_tie")), "left")
+    return joined.withColumn("_cut", cut("text", "_runs")).drop("_row", "_tie", "_runs")
+
+
+def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with ``kept`` (the bytes left), ``n_bytes``, ``n_removed`` and ``n_spans`` added for each row.
+
+    A byte goes if a string of ``length`` bytes over it also starts anywhere else, in the same
+    text or another, overlaps included; all is judged on the texts as given. Null texts count as
+    empty, and texts under ``length`` bytes stay whole. Repeated rows lose their texts in all
+    places alike. Columns of ``docs`` named like the added ones are replaced.
+    """
     names = ("kept", "n_bytes", "n_removed", "n_spans")
-    cleaned = joined.withColumn("_cut", cut("text", "_runs"))
-    return cleaned.withColumns({n: F.col("_cut")[n] for n in names}).drop("_row", "_tie", "_runs", "_cut")
+    return _cut_repeats(docs, length).withColumns({n: F.col("_cut")[n] for n in names}).drop("_cut")
 
 
 def kept_digest(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -280,12 +284,13 @@ def kept_digest(docs: DataFrame, length: int = 200) -> DataFrame:
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; null texts stay null, other columns as they are.
 
-    A character that is cut through goes as a whole.
+    A character that is cut through goes as a whole. Of a passage that stands in several places
+    no copy is left.
     """
     @F.pandas_udf("string")
     def decoded(kept: pd.Series) -> pd.Series:
         return kept.map(lambda raw: raw.decode("utf-8", "ignore"))
 
-    found = remove_repeats(docs, length)
-    text = F.when(F.col("text").isNotNull(), F.when(F.col("n_removed") == 0, F.col("text")).otherwise(decoded("kept")))
+    found = _cut_repeats(docs, length)
+    text = F.when(F.col("text").isNotNull(), F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(decoded("_cut.kept")))
     return found.withColumn("text", text).select(docs.columns)

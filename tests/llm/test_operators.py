@@ -213,3 +213,25 @@ def test_empty_tables_give_no_rows(spark):
     folder = run_dir(spark, "tokens")
     token_files.write_token_files(none, folder, path)
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_cutting_repeats_leaves_columns_of_the_same_names_alone(spark):
+    rows = [(1, "start " + PASSAGE, 7, "a"), (2, PASSAGE + " end", 8, "b"), (3, None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, n_bytes int, kept string")
+    found = suffix_dedup.without_repeats(table).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["n_bytes"], r["kept"]) for r in found] == [(1, 7, "a"), (2, 8, "b"), (3, None, None)]
+    assert len(found[0]["text"]) < 20 and found[2]["text"] is None
+
+
+def test_many_secrets_in_one_text_are_all_found_in_place(spark):
+    # Hashes and keys made up for the test.
+    draw = random.Random(8)
+    words = [f"{draw.getrandbits(128):032x}" if i % 2 else "token=" + "abc-def_" * 4 for i in range(4000)]
+    text = " ".join(words)
+    row = secrets.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    starts = [0]
+    for w in words:
+        starts.append(starts[-1] + len(w) + 1)
+    spans = {(s["kind"], s["start"], s["end"]) for s in row["base_list"]}
+    assert spans == {("hex" if i % 2 else "assign", starts[i], starts[i] + len(w)) for i, w in enumerate(words)}
+    assert row["spans"] == row["base"]
