@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from martline.functions.keys import spread_key
 from martline.operators import cdc, dims
-from martline.plans import reports
+from martline.plans import jobs, reports, sinks
 from martline.schemas import BASE_PROVINCE, USER_INFO
 from tests.records import envelope, records
 
@@ -90,7 +90,6 @@ def test_spread_keys(spark):
 
 
 def test_stored_dimension_reads_back_as_typed_rows(spark, scratch):
-    from martline.plans import jobs
     from tests.conftest import data_dir
     base = data_dir("sf0.001")
     jobs.cdc_route_job(spark, base, scratch)
@@ -143,7 +142,6 @@ def test_text_after_the_object_is_no_valid_record(spark):
 
 
 def test_a_redelivery_in_a_later_batch_does_not_undo_a_change_of_the_same_instant(spark, scratch):
-    from martline.plans import jobs
     first = envelope("user_info", "UPDATE", [{"id": "1", "gender": "F"}], es=5)
     second = envelope("user_info", "UPDATE", [{"id": "1", "gender": "M"}], es=5)
     paid = [envelope("order_info", "UPDATE", [{"id": "7", "order_status": s}], es=5) for s in ("1001", "1002")]
@@ -156,3 +154,20 @@ def test_a_redelivery_in_a_later_batch_does_not_undo_a_change_of_the_same_instan
     for i, batch in enumerate(batches):
         jobs.write_order_state_batch(batch, scratch, i)
     assert [(r["id"], r["order_status"]) for r in jobs.read_order_state(spark, scratch).collect()] == [(7, "1002")]
+
+
+def test_a_feed_read_in_few_pieces_is_kept_in_many(spark, scratch, monkeypatch):
+    kept, write = [], sinks.write_batch
+
+    def watched(*args):
+        write(*args)
+        kept.extend(r.getNumPartitions() for r in spark.sparkContext._jsc.getPersistentRDDs().values())
+
+    monkeypatch.setattr(sinks, "write_batch", watched)
+    feed = records(spark, [envelope("order_info", "INSERT", [{"id": str(i)}]) for i in range(40)] + ["{", "{", None],
+                   "ODS_BASE_DB_C").repartition(2)
+    jobs.write_route_batch(feed, scratch, 0)
+    assert kept and min(kept) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert jobs.read_facts(spark, scratch).count() == 40
+    assert {tuple(r) for r in jobs.read_cdc_rejects(spark, scratch).select("offset", "reason").collect()} == {
+        (40, "bad_json"), (41, "bad_json"), (42, "null_value")}
