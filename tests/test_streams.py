@@ -7,8 +7,8 @@ import os
 from pyspark.sql import functions as F
 
 from martline.operators import cdc, orders
-from martline.plans import jobs
-from martline.schemas import STREAM_RECORD
+from martline.plans import jobs, runs
+from martline.schemas import STREAM_RECORD, TABLES
 from martline.sources.tables import read_stream_table, read_table
 from martline.streaming import jobs as streams
 from tests.conftest import data_dir
@@ -182,3 +182,20 @@ def test_a_stream_batch_sees_the_province_as_it_is_then(spark, scratch):
         jobs.write_route_batch(change, dims_dir, i)
         named.append([tuple(r) for r in jobs.read_dimension_rows(spark, dims_dir, "DIM_BASE_PROVINCE", ["name"], ids).collect()])
     assert named == [[(1, "North")], [(1, "South")]]
+
+
+def test_a_longer_archive_is_routed_in_more_partitions(spark, scratch, monkeypatch):
+    feed = [envelope("order_info", "INSERT", [{"id": str(i)}]) for i in range(40)]
+    records(spark, feed, "ODS_BASE_DB_C").write.parquet(os.path.join(scratch, "change_records.parquet"))
+    for table in ("user_info", "base_province"):
+        spark.createDataFrame([], TABLES[table]).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    used, route = [], jobs.write_route_batch
+
+    def watched(batch, *args):
+        used.append(int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        route(batch, *args)
+
+    monkeypatch.setattr(jobs, "write_route_batch", watched)
+    monkeypatch.setattr(runs, "RECORDS_PER_PARTITION", 3)
+    assert runs.cdc_route_stream(spark, scratch).count() == 40
+    assert used == [14]
