@@ -3,11 +3,14 @@
 For every order line, the stream's state remembers what the line last added to
 which group. A new version of the line takes that back and adds its own share,
 so each micro-batch only writes small corrections, and the sum of all
-corrections is the revenue of the lines as they are now.
+corrections is the revenue of the lines as they are now. Lines with neighbouring
+ids, which mostly arrive together, share one state entry, so a batch calls Python
+once for each such block and not once for each line.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -27,7 +30,9 @@ FIGURES = ["lines", "sku_num", "cents"]
 # A version's place in change order, which envelope it came in, and what it adds to which group.
 PLACE = ["partition", "offset", "position"]
 VERSION = [*PLACE, "env_key", *GROUP, "sku_num", "cents"]
-STATE = ("es bigint, versions array<struct<partition:int,offset:bigint,position:int,env_key:string,"
+# 256 neighbouring ids form a block; its state is a row (id, es, *version) for each version kept.
+BLOCK_BITS = 8
+STATE = ("versions array<struct<id:bigint,es:bigint,partition:int,offset:bigint,position:int,env_key:string,"
          "dt:string,tm_name:string,sku_num:bigint,cents:bigint>>")
 NO_TIME = -(2 ** 63)
 
@@ -59,16 +64,29 @@ def revise(versions: list[tuple], es: int, batch: Iterable[tuple]) -> tuple[int,
     return es, list(kept.values())
 
 
+def _share(versions: list[tuple]) -> tuple | None:
+    """What a line adds to which group: its last version in change order."""
+    return max(versions, key=lambda v: v[:3])[4:] if versions else None
+
+
 def _corrections(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the line's new versions change: its old share taken back, its new one added."""
-    es, versions = state.get if state.exists else (NO_TIME, [])
-    before = [tuple(v) for v in versions]
-    rows = (row for batch in batches for row in zip(*[batch[c].tolist() for c in ("es", *VERSION)], strict=True))
-    es, after = revise(before, es, rows)
-    state.update((es, after))
-    old, new = (max(v, key=lambda v: v[:3])[4:] if v else None for v in (before, after))
-    if old != new:
-        shares = [(*share[:2], sign, sign * share[2], sign * share[3]) for share, sign in ((old, -1), (new, 1)) if share]
+    """What the new versions of a block's lines change: each old share taken back, each new one added."""
+    lines: dict[int, tuple[int, list[tuple]]] = {}
+    for line, es, *version in state.get[0] if state.exists else ():
+        lines.setdefault(line, (es, []))[1].append(tuple(version))
+    arrived = defaultdict(list)
+    for batch in batches:
+        for line, *row in zip(*[batch[c].tolist() for c in ("id", "es", *VERSION)], strict=True):
+            arrived[line].append(row)
+    shares = []
+    for line, rows in arrived.items():
+        es, before = lines.get(line, (NO_TIME, []))
+        lines[line] = revise(before, es, rows)
+        old, new = _share(before), _share(lines[line][1])
+        if old != new:
+            shares += [(*share[:2], sign, sign * share[2], sign * share[3]) for share, sign in ((old, -1), (new, 1)) if share]
+    state.update(([(line, es, *version) for line, (es, versions) in lines.items() for version in versions],))
+    if shares:
         yield pd.DataFrame(shares, columns=[*GROUP, *FIGURES])
 
 
@@ -79,7 +97,8 @@ def start_brand_sales_stream(change_stream: DataFrame, products: DataFrame, out:
     A line may be inserted again at any time, so its state is never dropped; it
     is one short row for each line. ``state_partitions`` is fixed by the first start.
     """
-    corrections = (line_versions(change_stream, products).groupBy("id").applyInPandasWithState(
+    versions = line_versions(change_stream, products).withColumn("block", F.shiftright("id", BLOCK_BITS))
+    corrections = (versions.groupBy("block").applyInPandasWithState(
         _corrections, "dt string, tm_name string, lines bigint, sku_num bigint, cents bigint", STATE, "append",
         GroupStateTimeout.NoTimeout))
 

@@ -40,6 +40,17 @@ def test_a_line_inserted_again_takes_its_old_share_back(spark, scratch):
                      (datetime.date(2025, 6, 2), None, 1, 1, Decimal("1.00"))}
 
 
+def test_neighbouring_lines_share_a_state_entry(spark, scratch):
+    lines = [envelope("order_detail", "INSERT", [line(i, 1, "2025-06-02 10:00:00")], es=ES) for i in range(1, 41)]
+    records(spark, lines, "ODS_BASE_DB_C").write.parquet(os.path.join(scratch, "change_records.parquet"))
+    products = spark.createDataFrame([], "id long, tm_name string")
+    query = sales.start_brand_sales_stream(read_stream_table(spark, scratch, "change_records"), products, f"{scratch}/out",
+                                           f"{scratch}/checkpoint", trigger="available_now", state_partitions=2)
+    query.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) == 1
+    assert [r["lines"] for r in sales.read_brand_sales(spark, f"{scratch}/out").collect()] == [40]
+
+
 def test_versions_of_one_instant_count_at_their_first_delivery():
     def version(offset, envelope_key, cents):
         return (0, offset, 0, envelope_key, "2025-06-02", "A", 1, cents)
