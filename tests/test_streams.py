@@ -199,3 +199,20 @@ def test_a_longer_archive_is_routed_in_more_partitions(spark, scratch, monkeypat
     monkeypatch.setattr(runs, "RECORDS_PER_PARTITION", 3)
     assert runs.cdc_route_stream(spark, scratch).count() == 40
     assert used == [14]
+
+
+def test_orders_of_a_longer_archive_are_kept_in_more_parts(spark, scratch, monkeypatch):
+    feed = [envelope("order_info", "INSERT", [{"id": str(i)}]) for i in range(40)]
+    records(spark, feed, "ODS_BASE_DB_C").coalesce(1).write.parquet(os.path.join(scratch, "change_records.parquet"))
+    for table in ("user_info", "base_province"):
+        spark.createDataFrame([], TABLES[table]).write.parquet(os.path.join(scratch, f"{table}.parquet"))
+    parts, write = [], jobs.write_wide_batch
+
+    def watched(wide, inserts, *args):
+        parts.append([r["count"] for r in inserts.groupBy(F.spark_partition_id()).count().collect()])
+        write(wide, inserts, *args)
+
+    monkeypatch.setattr(jobs, "write_wide_batch", watched)
+    monkeypatch.setattr(runs, "RECORDS_PER_PARTITION", 3)
+    assert runs.order_wide_stream(spark, scratch).count() == 0
+    assert sum(parts[0]) == 40 and max(parts[0]) < 20 and len(parts[0]) > 5
