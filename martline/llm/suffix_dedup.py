@@ -37,7 +37,7 @@ MIX = np.uint64(0xBF58476D1CE4E5B9)
 FACTOR = 0x5851F42D4C957F2D
 INVERSE = pow(FACTOR, -1, 1 << 64)
 BYTES = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
-#: Bytes of runs that are sorted together, if an anchor has fewer.
+#: About how many bytes of runs are sorted together, if an anchor has fewer.
 SHARD = 1 << 19
 #: Different runs of one anchor that are sorted in one shard; anchors with more are split.
 MOST = 1 << 13
@@ -160,6 +160,18 @@ def _split_runs(texts: DataFrame, kinds: DataFrame, length: int, width: int) ->
         split, "row long, tie long, start int, n int, anchor long, digest long, times long")
 
 
+def shards(runs: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Runs ordered by anchor, in parts of about ``SHARD`` bytes that keep each anchor whole."""
+    if runs.empty:
+        return
+    anchors, sizes = runs["anchor"].to_numpy(), runs["bytes"].map(len).to_numpy()
+    first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    part = (np.cumsum(sizes) - sizes)[first] // SHARD
+    cuts = first[1:][part[1:] != part[:-1]].tolist()
+    for start, end in zip([0, *cuts], [*cuts, len(runs)], strict=True):
+        yield runs.iloc[start:end]
+
+
 def _sorted_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
     """Windows of runs that occur once which also start in another run of the same anchor."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -184,11 +196,10 @@ def _sorted_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFram
             held = batch if held is None else pd.concat((held, batch), ignore_index=True)
             if held["bytes"].map(len).sum() >= SHARD:  # all but the last anchor are complete
                 done = (held["anchor"] != held["anchor"].iloc[-1]).to_numpy()
-                if done.any():
-                    yield matches(held[done])
-                    held = held[~done]
-        if held is not None and len(held):
-            yield matches(held)
+                yield from map(matches, shards(held[done]))
+                held = held[~done]
+        if held is not None:
+            yield from map(matches, shards(held))
 
     pieces = _texts_with_runs(texts, kinds).mapInPandas(
         read, "row long, tie long, start int, anchor long, times long, bytes binary").dropDuplicates(["row", "tie", "start", "anchor"])

@@ -3,11 +3,12 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from martline.llm import packing, piece_model, simple8b
+from martline.llm import packing, piece_model, simple8b, suffix_dedup
 from martline.llm.classifier import fit
 from martline.llm.induced_sort import sort_suffixes
 from martline.llm.tokenize import byte_bpe_encoder, tokenizer_path
@@ -53,6 +54,13 @@ def test_chunks_encode_like_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_anchors_are_sorted_in_small_shards(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "SHARD", 10)
+    runs = pd.DataFrame({"anchor": [1, 1, 2, 3, 3, 3, 4], "bytes": [b"12345"] * 7})
+    assert [s["anchor"].tolist() for s in suffix_dedup.shards(runs)] == [[1, 1], [2, 3, 3, 3], [4]]
+    assert not list(suffix_dedup.shards(runs[:0]))
+
+
 def test_every_piece_gets_one_place_and_sequences_are_full():
     counts = {2048: 3, 1500: 4, 548: 4, 700: 2, 1: 5}
     slots, taken = packing.plan_slots(counts), []
