@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 
 from martline.llm.chunks import ChunkEncoder
 
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
+#: Words encoded as one text.
+WORDS = 100
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or in the folder that TOKENIZER_DIR names."""
@@ -24,8 +30,24 @@ def byte_bpe_encoder(path: str) -> ChunkEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode_batch(texts: list[str]):
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)  # ids of tokens that start with a space
+    opens[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE)]] = True
+
+    def ids(texts: list[str]) -> Iterator[np.ndarray]:
         for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield np.array(e.ids, "<u4").tobytes()
+            yield np.array(e.ids, "<u4")
+
+    def encode_batch(chunks: list[str]) -> list[bytes]:
+        # Words behind a space are encoded many at a time, and their ids told apart by the spaces.
+        words = [i for i, c in enumerate(chunks) if c[:1] == " " and c.split() == [c[1:]]]
+        found = dict.fromkeys(range(len(chunks)), b"")
+        lines, done = ["".join([chunks[i] for i in words[k:k + WORDS]]) for k in range(0, len(words), WORDS)], iter(words)
+        for line in ids(lines):
+            raw, starts = line.tobytes(), (4 * np.flatnonzero(opens[line])).tolist()
+            for start, end in zip(starts, [*starts[1:], len(raw)], strict=True):
+                found[next(done)] = raw[start:end]
+        rest = sorted(set(found).difference(words))
+        found.update(zip(rest, [x.tobytes() for x in ids([chunks[i] for i in rest])], strict=True))
+        return list(found.values())
 
     return ChunkEncoder(encode_batch)

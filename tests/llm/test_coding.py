@@ -9,6 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from martline.llm import packing, piece_model, simple8b, suffix_dedup
+from martline.llm.chunks import ChunkEncoder
 from martline.llm.classifier import fit
 from martline.llm.induced_sort import sort_suffixes
 from martline.llm.tokenize import byte_bpe_encoder, tokenizer_path
@@ -54,6 +55,18 @@ def test_chunks_encode_like_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_new_chunks_of_many_texts_are_encoded_together():
+    calls = []
+
+    def encode_batch(chunks):
+        calls.append(sorted(chunks))
+        return [c.encode() for c in chunks]
+
+    encoder = ChunkEncoder(encode_batch)
+    assert list(encoder.encode(["a b", None, "a c\nb"])) == [b"a b", b"", b"a c\nb"]
+    assert calls == [["\n", " b", " c", "a", "b"]]
+
+
 def test_anchors_are_sorted_in_small_shards(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "SHARD", 10)
     runs = pd.DataFrame({"anchor": [1, 1, 2, 3, 3, 3, 4], "bytes": [b"12345"] * 7})
