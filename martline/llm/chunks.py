@@ -63,3 +63,7 @@ class ChunkEncoder:
             for chunk in new:
                 if len(chunk) > self.longest:
                     del self.known[chunk]
+
+    def forget(self) -> None:
+        """Free the chunks kept; a worker process outlives its task and would hold them beside later steps."""
+        self.known = {}

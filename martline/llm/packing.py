@@ -52,6 +52,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
                     start, stop, piece = stop, stop + capacity, piece + 1
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "task", "task_rank"])
             yield out.astype({"doc_id": "Int64"})
+        encoder.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
 

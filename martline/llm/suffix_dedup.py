@@ -247,13 +247,16 @@ def runs_by_text(found: DataFrame) -> DataFrame:
     return found.groupBy("row", "tie").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
 
-def _cut_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """``docs`` with a struct ``_cut`` of the bytes left, n_bytes, n_removed and n_spans."""
+def _cut_repeats(docs: DataFrame, length: int, as_text: bool = False) -> DataFrame:
+    """``docs`` with a struct ``_cut`` of what is left, n_bytes, n_removed and n_spans.
+
+    What is left are bytes or, ``as_text``, whole characters, then null where nothing was cut.
+    """
     folder = run_dir(docs.sparkSession, "repeats")
     found = runs_by_text(repeated_runs(docs, length, folder))
     found = found.select(F.col("row").alias("_row"), F.col("tie").alias("_tie"), F.col("runs").alias("_runs"))
 
-    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    @F.pandas_udf(f"kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         rows = []
         for text, own in zip(texts, runs, strict=True):
@@ -265,7 +268,10 @@ def _cut_repeats(docs: DataFrame, length: int) -> DataFrame:
                 kept.append(raw[at:start])
                 at = end
             left = b"".join((*kept, raw[at:]))
-            rows.append((left, len(raw), len(raw) - len(left), len(spans)))
+            sizes = len(raw), len(raw) - len(left), len(spans)
+            if as_text:
+                left = left.decode("utf-8", "ignore") if spans else None
+            rows.append((left, *sizes))
         return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
     row, tie = _row_key()
@@ -298,10 +304,6 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     A character that is cut through goes as a whole. Of a passage that stands in several places
     no copy is left.
     """
-    @F.pandas_udf("string")
-    def decoded(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda raw: raw.decode("utf-8", "ignore"))
-
-    found = _cut_repeats(docs, length)
-    text = F.when(F.col("text").isNotNull(), F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(decoded("_cut.kept")))
+    found = _cut_repeats(docs, length, as_text=True)
+    text = F.when(F.col("_cut.n_removed") == 0, F.col("text")).otherwise(F.col("_cut.kept"))
     return found.withColumn("text", text).select(docs.columns)

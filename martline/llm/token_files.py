@@ -74,6 +74,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                         n_docs, n_ids, size, held, parts = n_docs + len(held), n_ids + size, 0, [], []
             if held:
                 out.write(_group(held, parts))
+        encoder.forget()
         if n_docs + len(held):
             yield pd.DataFrame({"file": [name], "position": [position], "n_docs": [n_docs + len(held)],
                                 "n_ids": [n_ids + size]})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martline.llm import (classifier, fingerprints, packing, piece_model, quality_rules, secrets, simhash, suffix_dedup,
                           token_files, warc)
-from martline.llm.tokenize import tokenizer_path
+from martline.llm.tokenize import byte_bpe_encoder, tokenizer_path
 from martline.session import run_dir
 
 DRAW = random.Random(4)
@@ -235,3 +235,22 @@ def test_many_secrets_in_one_text_are_all_found_in_place(spark):
     spans = {(s["kind"], s["start"], s["end"]) for s in row["base_list"]}
     assert spans == {("hex" if i % 2 else "assign", starts[i], starts[i] + len(w)) for i, w in enumerate(words)}
     assert row["spans"] == row["base"]
+
+
+def test_workers_free_their_chunks_after_packing(spark):
+    path = tokenizer_path("byte_bpe_50k.json")
+    docs = spark.range(64).selectExpr("id AS doc_id", "concat('word', id, ' and others') AS text").repartition(4)
+    packing.token_pieces(docs, path).collect()
+
+    def kept(batches):
+        for batch in batches:
+            yield batch.assign(id=len(byte_bpe_encoder(path).known))
+
+    assert {r["id"] for r in spark.range(0, 8, 1, 8).mapInPandas(kept, "id long").collect()} == {0}
+
+
+def test_repeats_are_cut_from_texts_in_one_python_step(spark):
+    table = spark.createDataFrame([(1, "\u00e9" * 150), (2, "x" + "\u00e9" * 150), (3, None)], "doc_id long, text string")
+    found = suffix_dedup.without_repeats(table)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {1: "", 2: "x", 3: None}
