@@ -55,6 +55,19 @@ def test_chunks_encode_like_whole_texts():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_keep_their_ids_whatever_follows_them():
+    path = tokenizer_path("byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    # Made-up words, with other characters before, in and behind them.
+    texts = ["a cat cats wor 9 \u00e9t\u00e9 it's", "a cat, cats. wor53, 9. \u00e9t\u00e9, it's. 's 'same x.y $5.00## <|endoftext|>, ,a a1b2 --x-- \u01191, x\u00d7.",
+             "cat,. cat!? (cat) cat\u2019, \u0416. cat; it's; ...", "cat.\ncat,"]
+    encoder = byte_bpe_encoder(path)
+    encoder.forget()
+    for text in texts:
+        assert np.frombuffer(next(encoder.encode([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_new_chunks_of_many_texts_are_encoded_together():
     calls = []
 
